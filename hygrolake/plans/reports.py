@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake import session
-from hygrolake.operators import staging, summaries
-from hygrolake.sources import tables
+from hygrolake.operators import alerts, ingest, lake, quality, ranking, serving, staging, streaks, summaries
+from hygrolake.sources import state, tables
 
 # The reporting clock: "now" for freshness, rankings, alerts and the dashboard.
 AS_OF = dt.datetime(2025, 4, 1, 0, 0, 0)
@@ -66,3 +66,220 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.hourly_profile(_stg(spark, tables_dir))
+
+
+def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.daily_summary(_stg(spark, tables_dir))
+
+
+def _profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.hourly_profile(_stg(spark, tables_dir))
+
+
+def rejected_readings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows staging drops, with the first rule each breaks (no quarantine write)."""
+    return staging.rejected_readings(_readings(spark, tables_dir))
+
+
+# --- rankings and streaks ----------------------------------------------------------
+
+
+def extreme_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.extreme_days(_daily(spark, tables_dir), AS_OF)
+
+
+def coldest_days_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.coldest_days_list(extreme_days(spark, tables_dir))
+
+
+def most_humid_days_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.most_humid_days_list(extreme_days(spark, tables_dir))
+
+
+def threshold_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaks.threshold_runs(_stg(spark, tables_dir))
+
+
+def humidity_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaks.humidity_streaks(_stg(spark, tables_dir))
+
+
+def longest_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaks.longest_streaks(humidity_streaks(spark, tables_dir))
+
+
+# --- dashboard panels ----------------------------------------------------------------
+
+
+def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.latest_reading(_stg(spark, tables_dir))
+
+
+def minutes_since_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.minutes_since_last(_stg(spark, tables_dir), AS_OF)
+
+
+def total_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.total_readings(_stg(spark, tables_dir), AS_OF)
+
+
+def threshold_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.threshold_bands(_stg(spark, tables_dir))
+
+
+def current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.current_status(_stg(spark, tables_dir), AS_OF)
+
+
+def daily_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.daily_temperature_range(_daily(spark, tables_dir), RANGE_START, RANGE_END)
+
+
+def daily_humidity_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.daily_humidity_range(_daily(spark, tables_dir), RANGE_START, RANGE_END)
+
+
+def heatmap_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.heatmap_series(_profile(spark, tables_dir), "temp_f_avg")
+
+
+def heatmap_humidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.heatmap_series(_profile(spark, tables_dir), "humidity_avg")
+
+
+def adaptive_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = _stg(spark, tables_dir)
+    return serving.adaptive_series(stg, summaries.daily_summary(stg), RANGE_START, RANGE_END)
+
+
+def series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.series_stats(adaptive_series(spark, tables_dir))
+
+
+def rolling_reading_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.rolling_reading_means(_stg(spark, tables_dir))
+
+
+def rolling_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.rolling_daily_means(_daily(spark, tables_dir))
+
+
+def adaptive_rolling_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = _stg(spark, tables_dir)
+    return serving.adaptive_rolling_means(stg, summaries.daily_summary(stg), RANGE_START, RANGE_END)
+
+
+# --- quality -------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = _stg(spark, tables_dir)
+    return quality.check_not_null(stg, summaries.daily_summary(stg), summaries.monthly_summary(stg))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = _stg(spark, tables_dir)
+    return quality.check_unique(summaries.daily_summary(stg), summaries.monthly_summary(stg))
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_readings(_readings(spark, tables_dir))
+
+
+def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.source_freshness(_readings(spark, tables_dir), AS_OF)
+
+
+def recent_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.recent_gaps(_stg(spark, tables_dir), AS_OF)
+
+
+def ingest_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    return quality.ingest_failures(tables.sensor_samples(spark, tables_dir))
+
+
+def missed_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _readings(spark, tables_dir)
+    cursor, saved_at = state.read_cursor(tables.job_state(spark, tables_dir), state.EXPORT_JOB)
+    if cursor is None:
+        return quality.missed_by_export(raw.limit(0), state.EXPORT_START, AS_OF)
+    return quality.missed_by_export(raw, cursor, saved_at)
+
+
+# --- alerts --------------------------------------------------------------------------
+
+
+def trailing_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.trailing_mean(_readings(spark, tables_dir), AS_OF)
+
+
+def alert_check_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.alert_check_now(_readings(spark, tables_dir), AS_OF)
+
+
+def threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.threshold_breaches(_readings(spark, tables_dir))
+
+
+def cooldown_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.cooldown_alerts(threshold_breaches(spark, tables_dir))
+
+
+def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.alert_messages(cooldown_alerts(spark, tables_dir))
+
+
+# --- ingestion and lake reads -------------------------------------------------------------
+
+
+def derive_fahrenheit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    return ingest.derive_fahrenheit(tables.sensor_samples(spark, tables_dir))
+
+
+def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _readings(spark, tables_dir)
+    cursor, _ = state.read_cursor(tables.job_state(spark, tables_dir), state.EXPORT_JOB)
+    return lake.incremental_extract(raw, cursor or state.EXPORT_START)
+
+
+def assign_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.assign_partitions(_readings(spark, tables_dir))
+
+
+def _silver_cursor(spark: SparkSession, tables_dir: str) -> str:
+    cursor, _ = state.read_cursor(tables.job_state(spark, tables_dir), state.SILVER_JOB)
+    return cursor or ""
+
+
+def discover_bronze_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    listing = tables.bronze_objects(spark, tables_dir)
+    return lake.discover_bronze_files(listing, _silver_cursor(spark, tables_dir))
+
+
+def affected_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.affected_partitions(discover_bronze_files(spark, tables_dir))
+
+
+def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    months = affected_partitions(spark, tables_dir)
+    return lake.read_bronze_months(tables.bronze_lines(spark, tables_dir), months)
+
+
+def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    return lake.normalize_timestamps(tables.bronze_lines(spark, tables_dir))
+
+
+def dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    typed = lake.typed_lines(tables.bronze_lines(spark, tables_dir))
+    return lake.dedup_readings(lake.parsed_lines(typed))
+
+
+def bronze_parse_errors_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze lines with an unparseable field (no quarantine write)."""
+    session.configure(spark)
+    return lake.bronze_parse_errors(tables.bronze_lines(spark, tables_dir))

@@ -39,6 +39,18 @@ def load(name: str) -> str:
             order.append(n)
 
     visit(name)
-    ctes = [f"{n} AS (\n{_body(n).strip().rstrip(';')}\n)" for n in order[:-1]]
-    main = _body(name).strip().rstrip(";")
-    return (f"WITH {', '.join(ctes)}\n" if ctes else "") + main
+    ctes = [f"{n} AS (\n{_strip(_body(n))}\n)" for n in order[:-1]]
+    main = _strip(_body(name))
+    if not ctes:
+        return main
+    head = "WITH "
+    for opener in ("WITH RECURSIVE ", "WITH "):
+        if main.upper().startswith(opener):
+            head, main = opener, main[len(opener):]
+            return head + ",\n".join(ctes) + ",\n" + main
+    return head + ",\n".join(ctes) + "\n" + main
+
+
+def _strip(text: str) -> str:
+    lines = [ln for ln in text.strip().splitlines() if not ln.startswith("-- uses:")]
+    return "\n".join(lines).strip().rstrip(";")
