@@ -200,8 +200,8 @@ def cooldown_alerts(
     return _cooldown_doubling(breaches, cooldown, bucket_width=cooldown)
 
 
-def alert_messages(alerts: DataFrame, hours: float = WINDOW_HOURS, threshold: float = THRESHOLD) -> DataFrame:
-    """One outbox message per alert: subject and a four-line body."""
+def message_columns(hours: float = WINDOW_HOURS, threshold: float = THRESHOLD):
+    """(subject, body) expressions over an alert row (sensor_id, alert_at, avg_humidity)."""
     # Half away from zero on the shortest decimal text of the mean, one place.
     mean_text = F.round(F.col("avg_humidity").cast("decimal(38,18)"), 1).cast("string")
     body = F.concat_ws(
@@ -211,10 +211,15 @@ def alert_messages(alerts: DataFrame, hours: float = WINDOW_HOURS, threshold: fl
         F.lit(f"Threshold: {threshold:.1f}%"),
         F.concat(F.lit("Detected at: "), format_iso_micros("alert_at")),
     )
-    return alerts.select(
-        "sensor_id",
-        "alert_at",
-        F.concat(F.lit("High humidity: "), F.col("sensor_id")).alias("subject"),
-        body.alias("body"),
-    )
+    subject = F.concat(F.lit("High humidity: "), F.col("sensor_id"))
+    return subject.alias("subject"), body.alias("body")
+
+
+def alert_messages(alerts: DataFrame, hours: float = WINDOW_HOURS, threshold: float = THRESHOLD) -> DataFrame:
+    """One outbox message per alert: subject and a four-line body."""
+    return alerts.select("sensor_id", "alert_at", *message_columns(hours, threshold))
+
 
+def outbox_rows(alerts: DataFrame, hours: float = WINDOW_HOURS, threshold: float = THRESHOLD) -> DataFrame:
+    """Alerts with their messages, as stored in the outbox."""
+    return alerts.select("sensor_id", "alert_at", "avg_humidity", *message_columns(hours, threshold))

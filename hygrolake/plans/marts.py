@@ -140,8 +140,7 @@ def upsert_daily(
 def replay_alert_outbox(spark: SparkSession, raw: DataFrame, outbox_path: str) -> DataFrame:
     """Replay the alert over all readings and append one outbox message per alert."""
     found = alerts.cooldown_alerts(alerts.threshold_breaches(raw))
-    messages = alerts.alert_messages(found).join(found, ["sensor_id", "alert_at"])
-    out = messages.select("sensor_id", "alert_at", "avg_humidity", "subject", "body")
+    out = alerts.outbox_rows(found)
     path = outbox_path.rstrip("/")
     out.write.mode("append").parquet(path)
     return spark.read.parquet(path)
