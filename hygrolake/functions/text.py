@@ -24,31 +24,34 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, idx)
-
-
 def parse_iso_utc(c) -> Column:
-    """ISO-8601 text -> naive UTC ``timestamp_ntz``; null when the text is not a valid time."""
+    """ISO-8601 text -> naive UTC ``timestamp_ntz``; null when the text is not a valid time.
+
+    One regular expression validates the layout; the fields then sit at fixed
+    positions (the fraction and offset are read from the ends of the text), so
+    a line costs a single regex evaluation.
+    """
     text = _col(c)
-    matches = F.coalesce(text.rlike(ISO_TIMESTAMP_PATTERN), F.lit(False))
-    year = _group(text, 1).cast("int")
-    month = _group(text, 2).cast("int")
-    day = _group(text, 3).cast("int")
-    hour = _group(text, 4).cast("int")
-    minute = _group(text, 5).cast("int")
-    second = _group(text, 6).cast("int")
-    fraction = F.rpad(_group(text, 8), 6, "0")
-    seconds = F.concat(_group(text, 6), F.lit("."), fraction).cast("decimal(8,6)")
-    off_sign = _group(text, 10)
-    off_h = _group(text, 11)
-    off_m = _group(text, 12)
-    wall = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    offset_minutes = F.when(off_sign == "", F.lit(0)).otherwise(
-        (off_h.cast("int") * 60 + off_m.cast("int")) * F.when(off_sign == "-", -1).otherwise(1)
-    )
-    offset_ok = (off_sign == "") | ((off_h.cast("int") <= 23) & (off_m.cast("int") <= 59))
-    ok = matches & (second <= 59) & (year >= 1) & offset_ok
+    shape_ok = F.coalesce(text.rlike(ISO_TIMESTAMP_PATTERN), F.lit(False))
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    n = F.length(text)
+    has_z = text.endswith("Z")
+    sign = F.substring(text, -6, 1)
+    has_offset = (n >= 25) & ((sign == "+") | (sign == "-"))
+    zone_len = F.when(has_z, 1).when(has_offset, 6).otherwise(0)
+    # Characters after the seconds and before the zone: "" or ".f" to ".ffffff".
+    fraction = F.substring(text, 21, 6)
+    fraction = F.when(n - zone_len > 19, F.substring(fraction, 1, n - zone_len - 20)).otherwise(F.lit(""))
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.rpad(fraction, 6, "0")).cast("decimal(8,6)")
+    off_h = F.substring(text, -5, 2).cast("int")
+    off_m = F.substring(text, -2, 2).cast("int")
+    offset_minutes = F.when(has_offset, (off_h * 60 + off_m) * F.when(sign == "-", -1).otherwise(1)).otherwise(0)
+    offset_ok = ~has_offset | ((off_h <= 23) & (off_m <= 59))
+    ok = shape_ok & (part(18, 2) <= 59) & (part(1, 4) >= 1) & offset_ok
+    wall = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     utc = wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
     return F.when(ok, utc).otherwise(F.lit(None).cast("timestamp_ntz"))
 

@@ -181,20 +181,28 @@ def _cooldown_doubling(breaches: DataFrame, cooldown: int, bucket_width: int) ->
     )
 
 
+def largest_group(df: DataFrame, key: str = "sensor_id") -> int:
+    """Row count of the largest ``key`` group of ``df`` (one aggregate over the key column only)."""
+    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
 def cooldown_alerts(
     breaches: DataFrame,
     cooldown_hours: float = COOLDOWN_HOURS,
     max_group_rows: int = 5_000_000,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Apply the cooldown to breaches (sensor_id, timestamp, avg_humidity) -> (sensor_id, alert_at, avg_humidity).
 
-    When every sensor has at most ``max_group_rows`` breaches - measured, not
-    assumed - each sensor is scanned in one pandas group.  Otherwise the
-    distributed pointer-doubling plan runs, which no sensor's size can break.
-    Both give the same alerts.
+    When every sensor has at most ``max_group_rows`` breaches, each sensor is
+    scanned in one pandas group; otherwise the distributed pointer-doubling
+    plan runs, which no sensor's size can break.  Both give the same alerts.
+    The group size is measured on ``breaches`` unless the caller passes a
+    proven upper bound, such as the largest per-sensor row count of the
+    readings the breaches come from.
     """
     cooldown = int(cooldown_hours * MICROS_PER_HOUR)
-    largest = breaches.groupBy("sensor_id").count().agg(F.max("count")).first()[0] or 0
+    largest = group_bound if group_bound is not None else largest_group(breaches)
     if largest <= max_group_rows:
         return _cooldown_scan(breaches, cooldown)
     return _cooldown_doubling(breaches, cooldown, bucket_width=cooldown)

@@ -77,7 +77,8 @@ def read_bronze_months(lines: DataFrame, months: DataFrame) -> DataFrame:
     ``months`` is one row per partition, at most one per calendar month of the
     lake's history, and is broadcast only when Spark measures it small.
     """
-    return typed_lines(lines).join(months, ["year", "month"], "left_semi")
+    typed = typed_lines(lines)
+    return typed.join(months, ["year", "month"], "left_semi").select(*typed.columns)
 
 
 def normalize_timestamps(lines: DataFrame) -> DataFrame:

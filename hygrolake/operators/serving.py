@@ -209,12 +209,16 @@ def rolling_reading_means(stg: DataFrame, rows=(336, 1440), bucket_hours: int =
         .withColumn("_hs", F.sum(F.coalesce(cents("humidity_percent"), F.lit(0))).over(running))
         .withColumn("_hn", F.count("humidity_percent").over(running))
     )
-    totals = df.groupBy("sensor_id", "_bucket").agg(
-        F.max("_rn").alias("_t_rn"),
-        F.max("_fs").alias("_t_fs"),
-        F.max("_fn").alias("_t_fn"),
-        F.max("_hs").alias("_t_hs"),
-        F.max("_hn").alias("_t_hn"),
+    # Bucket totals come from a plain aggregate of the staged rows (partial
+    # aggregation, no second window), then become per-sensor offsets over one
+    # row per bucket.
+    base = stg.select("sensor_id", "read_at_utc", "temperature_f", "humidity_percent").withColumn("_bucket", bucket)
+    totals = base.groupBy("sensor_id", "_bucket").agg(
+        F.count(F.lit(1)).alias("_t_rn"),
+        F.sum(cents("temperature_f")).alias("_t_fs"),
+        F.count("temperature_f").alias("_t_fn"),
+        F.sum(cents("humidity_percent")).alias("_t_hs"),
+        F.count("humidity_percent").alias("_t_hn"),
     )
     ws = Window.partitionBy("sensor_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -139,7 +139,8 @@ def upsert_daily(
 
 def replay_alert_outbox(spark: SparkSession, raw: DataFrame, outbox_path: str) -> DataFrame:
     """Replay the alert over all readings and append one outbox message per alert."""
-    found = alerts.cooldown_alerts(alerts.threshold_breaches(raw))
+    bound = alerts.largest_group(raw.where(F.col("timestamp").isNotNull()).select("sensor_id"))
+    found = alerts.cooldown_alerts(alerts.threshold_breaches(raw), group_bound=bound)
     out = alerts.outbox_rows(found)
     path = outbox_path.rstrip("/")
     out.write.mode("append").parquet(path)

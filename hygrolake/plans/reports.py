@@ -223,7 +223,10 @@ def threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cooldown_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts.cooldown_alerts(threshold_breaches(spark, tables_dir))
+    raw = _readings(spark, tables_dir)
+    # A sensor has at most as many breaches as stored readings: a cheap, proven bound.
+    bound = alerts.largest_group(raw.where(raw["timestamp"].isNotNull()).select("sensor_id"))
+    return alerts.cooldown_alerts(alerts.threshold_breaches(raw), group_bound=bound)
 
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

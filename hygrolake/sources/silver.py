@@ -48,4 +48,4 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def months_filter(df: DataFrame, months: DataFrame) -> DataFrame:
     """Rows of ``df`` in the listed (year, month) partitions."""
-    return df.join(months.distinct(), ["year", "month"], "left_semi")
+    return df.join(months.distinct(), ["year", "month"], "left_semi").select(*df.columns)
