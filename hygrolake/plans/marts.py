@@ -15,7 +15,7 @@ from hygrolake import session
 from hygrolake.functions.clock import ntz
 from hygrolake.operators import alerts, quality, ranking, serving, staging, streaks, summaries
 from hygrolake.plans import reports
-from hygrolake.sources import tables
+from hygrolake.sources import tables, upsert
 
 MART_NAMES = ["daily_summary", "monthly_summary", "hourly_profile", "extreme_days", "humidity_streaks"]
 
@@ -92,15 +92,28 @@ def quarantine_rejected(spark: SparkSession, raw: DataFrame, quarantine_path: st
     return spark.read.parquet(run_path)
 
 
-def upsert_daily(
-    spark: SparkSession, raw: DataFrame, since, daily_path: str, existing: DataFrame | None = None
-) -> DataFrame:
+DAILY_PARTITION = "year_month"
+
+
+def with_daily_partition(daily: DataFrame) -> DataFrame:
+    """Daily rows with the ``yyyy-MM`` folder they are stored under.
+
+    The daily table has one row per sensor and day, so monthly folders keep
+    files large while an upsert still rewrites only the touched months.
+    """
+    return daily.withColumn(DAILY_PARTITION, F.date_format("day", "yyyy-MM"))
+
+
+def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*summaries.DAILY_COLUMNS)
+
+
+def upsert_daily(spark: SparkSession, raw: DataFrame, since, daily_path: str) -> DataFrame:
     """Recompute the sensor-days touched by rows received after ``since`` and merge them into the daily table.
 
-    Touched days are recomputed from all of their rows.  The stored table is
-    partitioned by day, and only the partitions of touched days are rewritten
-    (dynamic partition overwrite); the merged partitions are the untouched rows
-    of those days plus the recomputed ones.  Returns the recomputed rows.
+    Touched days are recomputed from all of their rows; stored rows of other
+    days are left as they are and only the months holding touched days are
+    rewritten.  Returns the recomputed rows.
     """
     stg_all = staging.valid_readings(raw).select(
         "*",
@@ -112,28 +125,7 @@ def upsert_daily(
     fresh = summaries.daily_summary(
         stg.withColumn("day", F.to_date("read_at_local")).join(touched, ["sensor_id", "day"], "left_semi").drop("day")
     )
-    path = daily_path.rstrip("/")
-    if existing is None:
-        try:
-            existing = spark.read.parquet(path)
-        except Exception:
-            existing = None
-    if existing is not None:
-        kept = existing.select(*summaries.DAILY_COLUMNS).join(
-            fresh.select("sensor_id", "day"), ["sensor_id", "day"], "left_anti"
-        ).join(fresh.select("day").distinct(), ["day"], "left_semi")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    # The merged partitions are materialized first: they may be read from the folder being replaced.
-    merged = merged.checkpoint()
-    (
-        merged.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    upsert.upsert_partitions(spark, with_daily_partition(fresh), daily_path, ["sensor_id", "day"], DAILY_PARTITION)
     return fresh
 
 
@@ -251,17 +243,12 @@ def incremental_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataF
     daily_path = f"{out}/daily_summary"
     # The stored table as it stood at UPSERT_SINCE: built from the rows received until then.
     before = raw.where(F.col("received_at") <= ntz(reports.UPSERT_SINCE))
-    (
-        summaries.daily_summary(staging.stg_readings(before))
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(daily_path)
+    upsert.write_partitioned(
+        with_daily_partition(summaries.daily_summary(staging.stg_readings(before))), daily_path, DAILY_PARTITION
     )
-    fresh = upsert_daily(spark, raw, reports.UPSERT_SINCE, daily_path)
+    fresh = upsert_daily(spark, raw, reports.UPSERT_SINCE, daily_path).checkpoint()
     touched = fresh.select("sensor_id", "day")
-    return spark.read.parquet(f"{out}/daily_summary").join(touched, ["sensor_id", "day"], "left_semi").select(
-        *summaries.DAILY_COLUMNS
-    )
+    return read_daily_table(spark, daily_path).join(touched, ["sensor_id", "day"], "left_semi")
 
 
 def replay_alert_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:

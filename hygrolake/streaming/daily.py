@@ -5,7 +5,7 @@ local day, however late it is.  A streaming aggregation keeps, per sensor and
 day, the count, minima, maxima, summed cents and non-null counts (all
 mergeable, so the result is the same whatever the micro-batch boundaries).
 In update mode each micro-batch emits the absolute values of the days it
-touched, and ``foreachBatch`` replaces those days in a day-partitioned
+touched, and ``foreachBatch`` replaces those rows in a month-partitioned
 Parquet table; replaying a batch writes the same values again.
 """
 
@@ -16,27 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hygrolake.operators import staging, summaries
+from hygrolake.sources import upsert
 
 
-def _merge_days(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
-    keys = ["sensor_id", "day"]
-    try:
-        stored = spark.read.parquet(table_path)
-        kept = stored.join(updates.select("day").distinct(), ["day"], "left_semi").join(
-            updates.select(*keys), keys, "left_anti"
-        )
-        merged = kept.unionByName(updates.select(*stored.columns))
-    except Exception:
-        merged = updates
-    # Cut the lineage from the files about to be replaced before overwriting them.
-    merged = merged.checkpoint()
-    (
-        merged.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table_path)
-    )
+PARTITION = "year_month"
 
 
 def maintain_daily_summary(
@@ -45,15 +28,16 @@ def maintain_daily_summary(
     """Keep ``table_path`` (day-partitioned aggregates) equal to the daily summary of all rows so far."""
     aggregates = summaries.daily_aggregates(staging.stg_readings(readings))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        _merge_days(batch.sparkSession, batch, table_path)
+        monthly = batch.withColumn(PARTITION, F.date_format("day", "yyyy-MM"))
+        upsert.upsert_partitions(batch.sparkSession, monthly, table_path, ["sensor_id", "day"], PARTITION)
 
     writer = (
         aggregates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(merge_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
@@ -61,5 +45,4 @@ def maintain_daily_summary(
 
 def read_daily_summary(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained table as daily summary rows."""
-    stored = spark.read.parquet(table_path).withColumn("day", F.col("day").cast("date"))
-    return summaries.finish_daily(stored)
+    return summaries.finish_daily(spark.read.parquet(table_path))
