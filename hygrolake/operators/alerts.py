@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros, from_epoch_micros, ntz
 from hygrolake.functions.text import format_iso_micros
+from hygrolake.operators.buckets import DEFAULT_TARGET_ROWS, with_time_buckets
 
 WINDOW_HOURS = 12
 THRESHOLD = 55.0
@@ -118,7 +119,7 @@ def _cooldown_scan(breaches: DataFrame, cooldown: int) -> DataFrame:
     return out.select("sensor_id", from_epoch_micros("_t").alias("alert_at"), "avg_humidity")
 
 
-def _next_breach(b: DataFrame, cooldown: int, bucket_width: int) -> DataFrame:
+def _next_breach(b: DataFrame, cooldown: int, bucket_width: int, target_rows=DEFAULT_TARGET_ROWS) -> DataFrame:
     """For each breach time t, the first breach of the same sensor at or after t + cooldown.
 
     Probes at t + cooldown are merged with the breaches inside time buckets; a
@@ -127,7 +128,9 @@ def _next_breach(b: DataFrame, cooldown: int, bucket_width: int) -> DataFrame:
     """
     probes = b.select("sensor_id", (F.col("_t") + F.lit(cooldown)).alias("_time"), F.col("_t").alias("_origin"))
     points = b.select("sensor_id", F.col("_t").alias("_time"), F.lit(None).cast("long").alias("_origin"))
-    merged = points.unionByName(probes).withColumn("_bucket", F.floor(F.col("_time") / F.lit(bucket_width)).cast("long"))
+    merged = with_time_buckets(
+        points.unionByName(probes), "_time", bucket_width / MICROS_PER_HOUR, target_rows, is_micros=True
+    )
     is_probe = F.col("_origin").isNotNull()
     # Descending time, breaches before probes at equal time: a running minimum then
     # gives the first breach at or after each probe inside its bucket.
@@ -147,7 +150,7 @@ def _next_breach(b: DataFrame, cooldown: int, bucket_width: int) -> DataFrame:
     )
 
 
-def _cooldown_doubling(breaches: DataFrame, cooldown: int, bucket_width: int) -> DataFrame:
+def _cooldown_doubling(breaches: DataFrame, cooldown: int, bucket_width: int, target_rows=DEFAULT_TARGET_ROWS) -> DataFrame:
     """Alerts as the orbit of "next breach at least a cooldown later" from each sensor's first breach.
 
     The orbit is found by pointer doubling: after round k the set S holds the
@@ -156,7 +159,7 @@ def _cooldown_doubling(breaches: DataFrame, cooldown: int, bucket_width: int) ->
     previous lineage with a reliable checkpoint.
     """
     b = breaches.select("sensor_id", epoch_micros("timestamp").alias("_t"), "avg_humidity")
-    jump = _next_breach(b, cooldown, bucket_width).checkpoint()
+    jump = _next_breach(b, cooldown, bucket_width, target_rows).checkpoint()
     found = b.groupBy("sensor_id").agg(F.min("_t").alias("_t")).checkpoint()
     frontier = found
     while True:
@@ -191,6 +194,7 @@ def cooldown_alerts(
     cooldown_hours: float = COOLDOWN_HOURS,
     max_group_rows: int = 5_000_000,
     group_bound: int | None = None,
+    target_rows=DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Apply the cooldown to breaches (sensor_id, timestamp, avg_humidity) -> (sensor_id, alert_at, avg_humidity).
 
@@ -205,7 +209,7 @@ def cooldown_alerts(
     largest = group_bound if group_bound is not None else largest_group(breaches)
     if largest <= max_group_rows:
         return _cooldown_scan(breaches, cooldown)
-    return _cooldown_doubling(breaches, cooldown, bucket_width=cooldown)
+    return _cooldown_doubling(breaches, cooldown, bucket_width=cooldown, target_rows=target_rows)
 
 
 def message_columns(hours: float = WINDOW_HOURS, threshold: float = THRESHOLD):

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros, ntz
+from hygrolake.functions.clock import MICROS_PER_HOUR, ntz
+from hygrolake.operators.buckets import DEFAULT_TARGET_ROWS, with_time_buckets
 
 
 def null_counts(df: DataFrame, table: str, columns) -> DataFrame:
@@ -82,7 +83,9 @@ def source_freshness(raw: DataFrame, as_of, warn_hours: float = 2, error_hours:
     return newest.select("sensor_id", "max_loaded_at", age_seconds.cast("long").alias("age_seconds"), status.alias("status"))
 
 
-def recent_gaps(stg: DataFrame, as_of, days: int = 7, max_gap_hours: float = 2, bucket_hours: int = 24) -> DataFrame:
+def recent_gaps(
+    stg: DataFrame, as_of, days: int = 7, max_gap_hours: float = 2, bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Consecutive staged readings more than ``max_gap_hours`` apart, among those since ``as_of - days``.
 
     Consecutive pairs are found inside UTC time buckets with ``lead``; the pair
@@ -91,8 +94,7 @@ def recent_gaps(stg: DataFrame, as_of, days: int = 7, max_gap_hours: float = 2,
     """
     cutoff = ntz(as_of) - F.make_dt_interval(F.lit(days))
     recent = stg.where(F.col("read_at_utc") >= cutoff).select("sensor_id", "read_at_utc")
-    bucket = F.floor(epoch_micros("read_at_utc") / F.lit(bucket_hours * MICROS_PER_HOUR)).cast("long")
-    recent = recent.withColumn("_bucket", bucket)
+    recent = with_time_buckets(recent, "read_at_utc", bucket_hours, target_rows)
     w = Window.partitionBy("sensor_id", "_bucket").orderBy("read_at_utc")
     inside = recent.select(
         "sensor_id", F.col("read_at_utc").alias("gap_start"), F.lead("read_at_utc").over(w).alias("gap_end")

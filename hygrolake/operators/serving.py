@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrolake.functions import FRESHNESS_STEPS, HUMIDITY_STEPS, TEMPERATURE_F_STEPS, band, cents
-from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros, ntz
+from hygrolake.functions.clock import ntz
+from hygrolake.operators.buckets import DEFAULT_TARGET_ROWS, with_time_buckets
 from hygrolake.functions.decimals import mean_from_cents_double
 
 # Spans up to this long (30 days, in milliseconds) show readings; longer ones show daily means.
@@ -174,7 +175,9 @@ def rolling_daily_means(daily: DataFrame, rows=(7, 30)) -> DataFrame:
     return out.withColumn("time", day_midnight()).select(*ROLLING_COLUMNS)
 
 
-def rolling_reading_means(stg: DataFrame, rows=(336, 1440), bucket_hours: int = 24) -> DataFrame:
+def rolling_reading_means(
+    stg: DataFrame, rows=(336, 1440), bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Per staged reading, exact means of °F and humidity over the last 336 and 1,440 readings.
 
     Rows are ordered per sensor by UTC time, then °F, then humidity (nulls
@@ -193,7 +196,6 @@ def rolling_reading_means(stg: DataFrame, rows=(336, 1440), bucket_hours: int =
     count N rows back), rounded half away from zero to two places.
     """
     short, long = rows
-    bucket = F.floor(epoch_micros("read_at_utc") / F.lit(bucket_hours * MICROS_PER_HOUR)).cast("long")
     order = [
         F.col("read_at_utc").asc(),
         F.col("temperature_f").asc_nulls_first(),
@@ -201,19 +203,20 @@ def rolling_reading_means(stg: DataFrame, rows=(336, 1440), bucket_hours: int =
     ]
     wb = Window.partitionBy("sensor_id", "_bucket").orderBy(*order)
     running = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = stg.select("sensor_id", "read_at_utc", "temperature_f", "humidity_percent").withColumn("_bucket", bucket)
+    bucketed = with_time_buckets(
+        stg.select("sensor_id", "read_at_utc", "temperature_f", "humidity_percent"), "read_at_utc", bucket_hours, target_rows
+    )
     df = (
-        df.withColumn("_rn", F.row_number().over(wb))
+        bucketed.withColumn("_rn", F.row_number().over(wb))
         .withColumn("_fs", F.sum(F.coalesce(cents("temperature_f"), F.lit(0))).over(running))
         .withColumn("_fn", F.count("temperature_f").over(running))
         .withColumn("_hs", F.sum(F.coalesce(cents("humidity_percent"), F.lit(0))).over(running))
         .withColumn("_hn", F.count("humidity_percent").over(running))
     )
-    # Bucket totals come from a plain aggregate of the staged rows (partial
-    # aggregation, no second window), then become per-sensor offsets over one
+    # Bucket totals come from a plain aggregate of the bucketed rows (partial
+    # aggregation before the window), then become per-sensor offsets over one
     # row per bucket.
-    base = stg.select("sensor_id", "read_at_utc", "temperature_f", "humidity_percent").withColumn("_bucket", bucket)
-    totals = base.groupBy("sensor_id", "_bucket").agg(
+    totals = bucketed.groupBy("sensor_id", "_bucket").agg(
         F.count(F.lit(1)).alias("_t_rn"),
         F.sum(cents("temperature_f")).alias("_t_fs"),
         F.count("temperature_f").alias("_t_fn"),

@@ -8,7 +8,8 @@ dropped rows do not break a run; only a row with the other flag does.
 A single window over each sensor's whole history would put a sensor's every
 row into one task, so the work is split by time:
 
-1. Rows are cut into time buckets (``bucket_hours`` of local time) and runs
+1. Rows are cut into time buckets (``bucket_hours`` of local time, crowded
+   buckets split further, see :mod:`hygrolake.operators.buckets`) and runs
    are labelled inside each (sensor, bucket) with a running sum of flag
    changes.  Every bucket is an independent window partition.
 2. Each bucket is reduced to its pieces: one aggregate row per local run.
@@ -27,17 +28,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrolake.functions import cents, mean_from_cents
-from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros
+from hygrolake.operators.buckets import DEFAULT_TARGET_ROWS, with_time_buckets
 
 HIGH_HUMIDITY = 60
 ORDER = ["read_at_local", "read_at_utc", "humidity_percent"]
 
 
-def _label_local_runs(stg: DataFrame, threshold, bucket_hours: int) -> DataFrame:
+def _label_local_runs(stg: DataFrame, threshold, bucket_hours: float, target_rows) -> DataFrame:
     """Add _bucket, is_high and _run (1-based run index inside the sensor's bucket)."""
-    bucket = F.floor(epoch_micros("read_at_local") / F.lit(bucket_hours * MICROS_PER_HOUR)).cast("long")
     w = Window.partitionBy("sensor_id", "_bucket").orderBy(*ORDER)
-    df = stg.withColumn("_bucket", bucket).withColumn(
+    df = with_time_buckets(stg, "read_at_local", bucket_hours, target_rows).withColumn(
         "is_high", F.col("humidity_percent") >= F.lit(threshold)
     )
     prev = F.lag("is_high").over(w)
@@ -88,9 +88,9 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     )
 
 
-def runs(stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: int = 24) -> DataFrame:
+def runs(stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS) -> DataFrame:
     """One row per run: sensor, run_key, is_high, start, end, rows, humidity cents, count and peak."""
-    pieces = _pieces(_label_local_runs(stg, threshold, bucket_hours))
+    pieces = _pieces(_label_local_runs(stg, threshold, bucket_hours, target_rows))
     keyed = pieces.join(
         _stitch(pieces).select("sensor_id", "_bucket", "_run", "run_key"),
         ["sensor_id", "_bucket", "_run"],
@@ -107,9 +107,11 @@ def runs(stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: int = 24) -> Dat
     )
 
 
-def threshold_runs(stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: int = 24) -> DataFrame:
+def threshold_runs(
+    stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Each staged row with its high flag, the local start of its run and the run's row count."""
-    labelled = _label_local_runs(stg, threshold, bucket_hours)
+    labelled = _label_local_runs(stg, threshold, bucket_hours, target_rows)
     wr = Window.partitionBy("sensor_id", "_bucket", "_run")
     wb = Window.partitionBy("sensor_id", "_bucket")
     rows = (
@@ -160,13 +162,14 @@ def humidity_streaks(
     cadence_minutes: int = 30,
     min_minutes: int = 60,
     limit: int = 50,
-    bucket_hours: int = 24,
+    bucket_hours: float = 24,
+    target_rows=DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Per sensor, the ``limit`` longest high runs of at least ``min_minutes``.
 
     Duration is the row count times the assumed cadence, never end minus start.
     """
-    high = runs(stg, threshold, bucket_hours).where(F.col("is_high"))
+    high = runs(stg, threshold, bucket_hours, target_rows).where(F.col("is_high"))
     minutes = (F.col("rows") * F.lit(cadence_minutes)).cast("long")
     streaks = high.select(
         "sensor_id",

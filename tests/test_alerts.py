@@ -67,6 +67,8 @@ def test_pointer_doubling_equals_sequential_scan(spark):
     scan = sorted(tuple(r) for r in alerts.cooldown_alerts(breaches).collect())
     doubling = sorted(tuple(r) for r in alerts.cooldown_alerts(breaches, max_group_rows=0).collect())
     assert scan == doubling
+    split = sorted(tuple(r) for r in alerts.cooldown_alerts(breaches, max_group_rows=0, target_rows=3).collect())
+    assert scan == split
     for sensor in ("a", "b", "c"):
         times = [r[1] for r in rows if r[0] == sensor]
         micros = [int((x - dt.datetime(1970, 1, 1)).total_seconds() * 1e6) for x in times]

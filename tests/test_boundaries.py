@@ -121,11 +121,14 @@ def test_runs_do_not_depend_on_bucket_width(spark):
         if i % 97 == 0:
             rows.append(("s", start + dt.timedelta(minutes=37 * i), 20.0, 68.0, v))
     stg = staging.stg_readings(readings(spark, rows))
-    reference = sorted(streaks.threshold_runs(stg, bucket_hours=24 * 365).collect())
+    reference = sorted(streaks.threshold_runs(stg, bucket_hours=24 * 365, target_rows=None).collect())
     for width in (1, 3, 24):
         assert sorted(streaks.threshold_runs(stg, bucket_hours=width).collect()) == reference
-    streaks_ref = streaks.humidity_streaks(stg, bucket_hours=24 * 365).collect()
+    # Crowded buckets split into finer time ranges give the same runs.
+    assert sorted(streaks.threshold_runs(stg, bucket_hours=24 * 365, target_rows=7).collect()) == reference
+    streaks_ref = streaks.humidity_streaks(stg, bucket_hours=24 * 365, target_rows=None).collect()
     assert sorted(streaks.humidity_streaks(stg, bucket_hours=2).collect()) == sorted(streaks_ref)
+    assert sorted(streaks.humidity_streaks(stg, bucket_hours=48, target_rows=5).collect()) == sorted(streaks_ref)
 
 
 def test_rolling_means_do_not_depend_on_bucket_width(spark):
@@ -135,8 +138,9 @@ def test_rolling_means_do_not_depend_on_bucket_width(spark):
         for i in range(3500)
     ]
     stg = staging.stg_readings(readings(spark, rows))
-    one = sorted(serving.rolling_reading_means(stg, bucket_hours=24 * 3650).collect())
+    one = sorted(serving.rolling_reading_means(stg, bucket_hours=24 * 3650, target_rows=None).collect())
     assert sorted(serving.rolling_reading_means(stg, bucket_hours=5).collect()) == one
+    assert sorted(serving.rolling_reading_means(stg, bucket_hours=24 * 3650, target_rows=50).collect()) == one
     small = sorted(serving.rolling_reading_means(stg, rows=(3, 10), bucket_hours=1).collect())
     assert small == sorted(serving.rolling_reading_means(stg, rows=(3, 10), bucket_hours=24 * 3650).collect())
 
@@ -157,10 +161,10 @@ def test_recent_gaps_example(spark):
     stg = staging.stg_readings(readings(spark, rows))
     gaps = quality.recent_gaps(stg, "2024-01-10 00:00:00").collect()
     assert [(g.gap_start, g.gap_end) for g in gaps] == [(ts("2024-01-03 03:00:00"), ts("2024-01-03 05:00:01"))]
-    # The pair straddling two time buckets is found too.
-    assert [(g.gap_start, g.gap_end) for g in quality.recent_gaps(stg, "2024-01-10 00:00:00", bucket_hours=1).collect()] == [
-        (ts("2024-01-03 03:00:00"), ts("2024-01-03 05:00:01"))
-    ]
+    # The pair straddling two time buckets is found too, also when buckets are split.
+    for width, target in ((1, None), (24 * 30, 1)):
+        found = quality.recent_gaps(stg, "2024-01-10 00:00:00", bucket_hours=width, target_rows=target).collect()
+        assert [(g.gap_start, g.gap_end) for g in found] == [(ts("2024-01-03 03:00:00"), ts("2024-01-03 05:00:01"))]
 
 
 def test_source_freshness_grades(spark):
