@@ -88,21 +88,25 @@ def normalize_timestamps(lines: DataFrame) -> DataFrame:
 
 
 def parsed_lines(typed: DataFrame) -> DataFrame:
-    """Typed lines with a parsed UTC ``timestamp``; lines with invalid text are left out."""
-    return typed.withColumn("timestamp", parse_iso_utc("timestamp_text")).where(F.col("timestamp").isNotNull())
+    """Typed lines with a parsed UTC ``timestamp`` (null when the text is not a valid time)."""
+    return typed.withColumn("timestamp", parse_iso_utc("timestamp_text"))
 
 
 def dedup_readings(parsed: DataFrame) -> DataFrame:
     """One line per (year, month, sensor, timestamp): the smallest file key, then line number.
 
-    A ``min`` over a struct led by (file_key, line_no) is an ordinary
-    aggregate, so copies of one reading are reduced map-side however many
-    there are; later corrections lose.
+    Lines whose timestamp did not parse (null) are left out.  A ``min`` over
+    a struct led by (file_key, line_no) is an ordinary aggregate, so copies
+    of one reading are reduced map-side however many there are; later
+    corrections lose.  Invalid lines are dropped after the aggregation by a
+    flag the aggregation computes, so the parse runs once per line instead of
+    being copied into a pushed-down filter.
     """
     first = F.min(F.struct("file_key", "line_no", *MEASURES)).alias("_first")
     return (
         parsed.groupBy("year", "month", "sensor_id", "timestamp")
-        .agg(first)
+        .agg(first, F.max(F.col("timestamp").isNotNull()).alias("_valid"))
+        .where(F.col("_valid"))
         .select(
             "year",
             "month",

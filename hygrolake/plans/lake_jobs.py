@@ -99,11 +99,11 @@ def rebuild_months(
     deduplicated and replace exactly those months.  Returns the rebuilt rows.
     """
     typed = lake.read_bronze_months(lines, months)
-    parsed = typed.withColumn("timestamp", lake.parse_iso_utc("timestamp_text"))
+    parsed = lake.parsed_lines(typed)
     if quarantine_path:
         bad = parsed.where(F.col("timestamp").isNull()).drop("timestamp")
         bad.write.mode("append").parquet(quarantine_path)
-    kept = lake.dedup_readings(parsed.where(F.col("timestamp").isNotNull()))
+    kept = lake.dedup_readings(parsed)
     silver.write_silver(kept.select(*lake.SILVER_COLUMNS), silver_root)
     return silver.months_filter(silver.read_silver(spark, silver_root), months)
 

@@ -38,10 +38,10 @@ MERGED_COLUMNS = lake.SILVER_COLUMNS + ["file_key", "line_no"]
 def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_root: str, quarantine_path: str | None) -> None:
     """Merge one batch of bronze lines into silver (months rewritten, earliest file wins)."""
     typed = lake.typed_lines(lines)
-    parsed = typed.withColumn("timestamp", lake.parse_iso_utc("timestamp_text"))
+    parsed = lake.parsed_lines(typed)
     if quarantine_path:
         parsed.where(F.col("timestamp").isNull()).drop("timestamp").write.mode("append").parquet(quarantine_path)
-    batch = lake.dedup_readings(parsed.where(F.col("timestamp").isNotNull())).select(*MERGED_COLUMNS)
+    batch = lake.dedup_readings(parsed).select(*MERGED_COLUMNS)
     try:
         stored = spark.read.schema(MERGED_SCHEMA).parquet(silver_root).select(*MERGED_COLUMNS)
         stored = stored.join(batch.select("year", "month").distinct(), ["year", "month"], "left_semi")
