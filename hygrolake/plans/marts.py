@@ -168,14 +168,19 @@ def refresh_dashboard(raw: DataFrame, as_of, start, end) -> DataFrame:
     """All thirteen dashboard panels for one range, in one long table.
 
     Columns: panel, sensor_id, time, series, value (double) and label (a band,
-    a category or a date text).  The staged readings and the daily mart are
-    shared by the panels that read them.
+    a rank or an end time).  The intermediates several panels share - the
+    daily mart, the hourly profile, the status tiles and the streaks, each at
+    most a few rows per sensor and day - are computed once and checkpointed
+    (reliably, in the session's checkpoint folder); the panels are then cheap
+    projections of them.  Only the short-span branches read staged readings
+    again, with the range pushed into the scan.
     """
     stg = staging.stg_readings(raw)
-    daily = summaries.daily_summary(stg)
-    profile = summaries.hourly_profile(stg)
-    status = serving.current_status(stg, as_of)
-    total = serving.total_readings(stg, as_of)
+    daily = summaries.daily_summary(stg).checkpoint()
+    profile = summaries.hourly_profile(stg).checkpoint()
+    status = serving.current_status(stg, as_of).checkpoint()
+    total = serving.total_readings(stg, as_of).checkpoint()
+    longest = streaks.longest_streaks(streaks.humidity_streaks(stg)).checkpoint()
     series = serving.adaptive_series(stg, daily, start, end)
     rolling = serving.adaptive_rolling_means(stg, daily, start, end)
     temp_range = serving.daily_temperature_range(daily, start, end)
@@ -185,7 +190,7 @@ def refresh_dashboard(raw: DataFrame, as_of, start, end) -> DataFrame:
     extremes = ranking.extreme_days(daily, as_of)
     coldest = ranking.coldest_days_list(extremes).withColumn("time", F.col("day").cast("timestamp_ntz"))
     humid = ranking.most_humid_days_list(extremes).withColumn("time", F.col("day").cast("timestamp_ntz"))
-    longest = streaks.longest_streaks(streaks.humidity_streaks(stg)).withColumn("time", F.col("streak_start"))
+    longest = longest.withColumn("time", F.col("streak_start"))
     panels = [
         _panel(status, "current_temperature", {"temperature_f": "temperature_f"}, {"temperature_f": "temp_band"}),
         _panel(status, "current_humidity", {"humidity_percent": "humidity_percent"}, {"humidity_percent": "humidity_band"}),
@@ -259,6 +264,7 @@ def replay_alert_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
+    session.checkpoint_dir(spark)
     return refresh_dashboard(tables.readings(spark, tables_dir), reports.AS_OF, reports.RANGE_START, reports.RANGE_END)
 
 
