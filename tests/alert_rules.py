@@ -1,4 +1,4 @@
-"""Plain-Python statements of the alert rules, used as brute-force references in tests."""
+"""Plain-Python statements of the alert rules, used as brute-force versions in tests."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import math
 HOUR_US = 3_600_000_000
 
 
-def stream_alerts_reference(rows, window_h=12, threshold=55.0, cooldown_h=24):
+def stream_alerts_brute_force(rows, window_h=12, threshold=55.0, cooldown_h=24):
     """Alerts of the streaming rule with unbounded state.
 
     ``rows``: iterable of (sensor_id, t_us, received_us, humidity or None/NaN).
@@ -34,7 +34,7 @@ def stream_alerts_reference(rows, window_h=12, threshold=55.0, cooldown_h=24):
     return {(s, t) for s, ts in alerts.items() for t in ts}, means
 
 
-def cooldown_reference(breach_times, cooldown_h=24):
+def cooldown_brute_force(breach_times, cooldown_h=24):
     """Alert times among sorted breach times with the cooldown rule."""
     out, last = [], None
     for t in sorted(breach_times):

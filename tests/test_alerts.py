@@ -8,7 +8,7 @@ import random
 
 from hygrolake.functions.clock import MICROS_PER_HOUR
 from hygrolake.operators import alerts
-from tests.alert_reference import cooldown_reference
+from tests.alert_rules import cooldown_brute_force
 from tests.rows import readings, ts
 
 T0 = ts("2024-05-01 00:00:00")
@@ -72,7 +72,7 @@ def test_pointer_doubling_equals_sequential_scan(spark):
     for sensor in ("a", "b", "c"):
         times = [r[1] for r in rows if r[0] == sensor]
         micros = [int((x - dt.datetime(1970, 1, 1)).total_seconds() * 1e6) for x in times]
-        want = cooldown_reference(micros)
+        want = cooldown_brute_force(micros)
         got = [int((r[1] - dt.datetime(1970, 1, 1)).total_seconds() * 1e6) for r in scan if r[0] == sensor]
         assert got == want
 

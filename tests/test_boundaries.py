@@ -121,11 +121,11 @@ def test_runs_do_not_depend_on_bucket_width(spark):
         if i % 97 == 0:
             rows.append(("s", start + dt.timedelta(minutes=37 * i), 20.0, 68.0, v))
     stg = staging.stg_readings(readings(spark, rows))
-    reference = sorted(streaks.threshold_runs(stg, bucket_hours=24 * 365, target_rows=None).collect())
+    expected = sorted(streaks.threshold_runs(stg, bucket_hours=24 * 365, target_rows=None).collect())
     for width in (1, 3, 24):
-        assert sorted(streaks.threshold_runs(stg, bucket_hours=width).collect()) == reference
+        assert sorted(streaks.threshold_runs(stg, bucket_hours=width).collect()) == expected
     # Crowded buckets split into finer time ranges give the same runs.
-    assert sorted(streaks.threshold_runs(stg, bucket_hours=24 * 365, target_rows=7).collect()) == reference
+    assert sorted(streaks.threshold_runs(stg, bucket_hours=24 * 365, target_rows=7).collect()) == expected
     streaks_ref = streaks.humidity_streaks(stg, bucket_hours=24 * 365, target_rows=None).collect()
     assert sorted(streaks.humidity_streaks(stg, bucket_hours=2).collect()) == sorted(streaks_ref)
     assert sorted(streaks.humidity_streaks(stg, bucket_hours=48, target_rows=5).collect()) == sorted(streaks_ref)

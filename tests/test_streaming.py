@@ -17,7 +17,7 @@ from hygrolake.streaming import alerts as stream_alert_jobs
 from hygrolake.streaming import daily, ingest
 from hygrolake.streaming import silver as stream_silver
 from hygrolake.streaming.sources import parquet_stream, run_available
-from tests.alert_reference import stream_alerts_reference
+from tests.alert_rules import stream_alerts_brute_force
 from tests.rows import readings
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -68,7 +68,7 @@ def _in_chunks(rows, k):
     return [rows[i : i + size] for i in range(0, len(rows), size)]
 
 
-def test_alert_stream_matches_reference_across_restart(spark, scratch_dir):
+def test_alert_stream_matches_brute_force_across_restart(spark, scratch_dir):
     rows = _readings_rows()
     chunks = _in_chunks(rows, 5)
     landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/outbox", f"{scratch_dir}/ckpt"
@@ -80,7 +80,7 @@ def test_alert_stream_matches_reference_across_restart(spark, scratch_dir):
     run_available(stream_alert_jobs.stream_alerts(parquet_stream(spark, landing, READINGS_SCHEMA, "*.parquet", 2), out, ckpt))
     got = {(r.sensor_id, _micros(r.alert_at)) for r in spark.read.parquet(out).collect()}
     ref_rows = [(s, None if t is None else _micros(t), _micros(rc), h) for s, t, _, _, h, rc in rows]
-    want, _ = stream_alerts_reference(ref_rows)
+    want, _ = stream_alerts_brute_force(ref_rows)
     assert got == want and len(want) > 3
 
 
