@@ -94,22 +94,94 @@ def recent_gaps(
     """
     cutoff = ntz(as_of) - F.make_dt_interval(F.lit(days))
     recent = stg.where(F.col("read_at_utc") >= cutoff).select("sensor_id", "read_at_utc")
-    recent = with_time_buckets(recent, "read_at_utc", bucket_hours, target_rows)
-    w = Window.partitionBy("sensor_id", "_bucket").orderBy("read_at_utc")
-    inside = recent.select(
-        "sensor_id", F.col("read_at_utc").alias("gap_start"), F.lead("read_at_utc").over(w).alias("gap_end")
-    ).where(F.col("gap_end").isNotNull())
-    edges = recent.groupBy("sensor_id", "_bucket").agg(
-        F.min("read_at_utc").alias("_first"), F.max("read_at_utc").alias("_last")
+    pairs = consecutive_pairs(recent, "read_at_utc", bucket_hours, target_rows)
+    gap = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
+    return pairs.withColumn("gap_micros", gap.cast("long")).where(
+        F.col("gap_micros") > F.lit(int(max_gap_hours * MICROS_PER_HOUR))
     )
+
+
+def consecutive_pairs(df: DataFrame, time_col: str, bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Each row's time with the next time of the same sensor: (sensor_id, gap_start, gap_end).
+
+    Pairs are found with ``lead`` inside (sensor, time bucket) partitions; the
+    pair that straddles two buckets joins the last time of one non-empty
+    bucket to the first time of the next, from one summary row per bucket.
+    """
+    bucketed = with_time_buckets(df.select("sensor_id", time_col), time_col, bucket_hours, target_rows)
+    w = Window.partitionBy("sensor_id", "_bucket").orderBy(time_col)
+    inside = bucketed.select(
+        "sensor_id", F.col(time_col).alias("gap_start"), F.lead(time_col).over(w).alias("gap_end")
+    ).where(F.col("gap_end").isNotNull())
+    edges = bucketed.groupBy("sensor_id", "_bucket").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
     wb = Window.partitionBy("sensor_id").orderBy("_bucket")
     across = edges.select(
         "sensor_id", F.col("_last").alias("gap_start"), F.lead("_first").over(wb).alias("gap_end")
     ).where(F.col("gap_end").isNotNull())
-    pairs = inside.unionByName(across)
-    gap = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
-    return pairs.withColumn("gap_micros", gap.cast("long")).where(
-        F.col("gap_micros") > F.lit(int(max_gap_hours * MICROS_PER_HOUR))
+    return inside.unionByName(across)
+
+
+def daily_coverage(stg: DataFrame, tz: str = "America/New_York") -> DataFrame:
+    """Per sensor and local day: readings, local hours with data out of the day's hours, longest gap.
+
+    ``longest_gap_minutes`` is the longest wait, in whole minutes, from a
+    reading of that day to the sensor's next reading (which may fall on a
+    later day); null for the sensor's last reading.  Days with 23 or 25 hours
+    (clock changes) are measured as such.
+    """
+    from hygrolake.operators.staging import local_time
+
+    per_day = stg.groupBy("sensor_id", F.to_date("read_at_local").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct(F.hour("read_at_local")).alias("hours_with_data"),
+    )
+    pairs = consecutive_pairs(stg, "read_at_utc").withColumn("day", F.to_date(local_time("gap_start", tz)))
+    longest = pairs.groupBy("sensor_id", "day").agg(
+        F.max(F.timestamp_diff("MINUTE", F.col("gap_start"), F.col("gap_end"))).alias("longest_gap_minutes")
+    )
+    midnight = F.col("day").cast("timestamp")
+    next_midnight = F.date_add(F.col("day"), 1).cast("timestamp")
+    hours_in_day = (
+        (F.unix_seconds(F.to_utc_timestamp(next_midnight, tz)) - F.unix_seconds(F.to_utc_timestamp(midnight, tz))) / 3600
+    ).cast("int")
+    return (
+        per_day.join(longest, ["sensor_id", "day"], "left")
+        .withColumn("hours_in_day", hours_in_day)
+        .select(
+            "sensor_id",
+            "day",
+            F.col("readings").cast("long").alias("readings"),
+            F.col("hours_with_data").cast("int").alias("hours_with_data"),
+            "hours_in_day",
+            F.col("longest_gap_minutes").cast("long").alias("longest_gap_minutes"),
+        )
+    )
+
+
+def arrival_lag(raw: DataFrame, late_after_hours: float = 1, accuracy: int = 10000) -> DataFrame:
+    """Per sensor: how long rows take to be stored after they are taken.
+
+    Lags are ``received_at - timestamp`` in whole seconds over rows with a
+    timestamp; the median and 99th percentile come from a mergeable sketch
+    (rank error at most rows / ``accuracy``); ``late_rows`` counts rows stored
+    more than ``late_after_hours`` after they were taken, the rows an export
+    cursor saved in the meantime can miss.
+    """
+    lag = F.timestamp_diff("SECOND", F.col("timestamp"), F.col("received_at"))
+    timed = raw.where(F.col("timestamp").isNotNull()).select("sensor_id", lag.alias("_lag"))
+    quantiles = F.percentile_approx("_lag", [0.5, 0.99], accuracy)
+    return timed.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        quantiles.alias("_q"),
+        F.max("_lag").alias("max_lag_seconds"),
+        F.count_if(F.col("_lag") > F.lit(int(late_after_hours * 3600))).alias("late_rows"),
+    ).select(
+        "sensor_id",
+        "rows",
+        F.col("_q").getItem(0).cast("long").alias("median_lag_seconds"),
+        F.col("_q").getItem(1).cast("long").alias("p99_lag_seconds"),
+        F.col("max_lag_seconds").cast("long").alias("max_lag_seconds"),
+        F.col("late_rows").cast("long").alias("late_rows"),
     )
 
 

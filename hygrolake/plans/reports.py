@@ -194,6 +194,14 @@ def recent_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.recent_gaps(_stg(spark, tables_dir), AS_OF)
 
 
+def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.daily_coverage(_stg(spark, tables_dir))
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.arrival_lag(_readings(spark, tables_dir))
+
+
 def ingest_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     return quality.ingest_failures(tables.sensor_samples(spark, tables_dir))
