@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros, from_epoch_micros, ntz
 from hygrolake.functions.text import format_iso_micros
 from hygrolake.operators.buckets import DEFAULT_TARGET_ROWS, with_time_buckets
+from hygrolake.session import reliable_checkpoint
 
 WINDOW_HOURS = 12
 THRESHOLD = 55.0
@@ -159,8 +160,8 @@ def _cooldown_doubling(breaches: DataFrame, cooldown: int, bucket_width: int, ta
     previous lineage with a reliable checkpoint.
     """
     b = breaches.select("sensor_id", epoch_micros("timestamp").alias("_t"), "avg_humidity")
-    jump = _next_breach(b, cooldown, bucket_width, target_rows).checkpoint()
-    found = b.groupBy("sensor_id").agg(F.min("_t").alias("_t")).checkpoint()
+    jump = reliable_checkpoint(_next_breach(b, cooldown, bucket_width, target_rows))
+    found = reliable_checkpoint(b.groupBy("sensor_id").agg(F.min("_t").alias("_t")))
     frontier = found
     while True:
         step = (
@@ -168,17 +169,17 @@ def _cooldown_doubling(breaches: DataFrame, cooldown: int, bucket_width: int, ta
             .where(F.col("_j").isNotNull())
             .select("sensor_id", F.col("_j").alias("_t"))
         )
-        step = step.checkpoint()
+        step = reliable_checkpoint(step)
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint()
+        found = reliable_checkpoint(found.unionByName(step))
         frontier = found
         a, c = jump.alias("a"), jump.alias("c")
         jump = (
             a.join(c, (F.col("a.sensor_id") == F.col("c.sensor_id")) & (F.col("a._j") == F.col("c._t")), "left")
             .select(F.col("a.sensor_id").alias("sensor_id"), F.col("a._t").alias("_t"), F.col("c._j").alias("_j"))
-            .checkpoint()
         )
+        jump = reliable_checkpoint(jump)
     return found.join(b, ["sensor_id", "_t"]).select(
         "sensor_id", from_epoch_micros("_t").alias("alert_at"), "avg_humidity"
     )

@@ -7,8 +7,10 @@ ranges.  Fixed-width buckets bound the work per task only as long as no
 sensor is very dense; here a bucket holding more than ``target_rows`` rows
 is cut into equal sub-ranges of time.  The crowded buckets come from one
 aggregate over (sensor, time) - there are at most total rows /
-``target_rows`` of them - and reach the rows through an ordinary join, which
-Spark broadcasts when the table is small and splits by skew otherwise.
+``target_rows`` of them - which is checkpointed and counted before the rows
+are bucketed: with none crowded no join is needed; up to
+``broadcast_rows`` of them are broadcast; beyond that an ordinary join
+runs, whose skewed partitions adaptive execution splits.
 
 Bucket ids are longs that increase with time within a sensor.
 """
@@ -19,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros
+from hygrolake.session import reliable_checkpoint
 
 SPLITS_PER_BUCKET = 1 << 20
 DEFAULT_TARGET_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def with_time_buckets(
@@ -32,6 +36,7 @@ def with_time_buckets(
     key: str = "sensor_id",
     name: str = "_bucket",
     is_micros: bool = False,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``name``: the time bucket of each row, crowded buckets split into finer ranges.
 
@@ -50,7 +55,12 @@ def with_time_buckets(
         .where(F.col("count") > F.lit(target_rows))
         .select(key, "_coarse", F.least(F.ceil(F.col("count") / F.lit(target_rows)), F.lit(SPLITS_PER_BUCKET)).alias("_k"))
     )
-    placed = df.withColumn("_coarse", coarse).join(crowded, [key, "_coarse"], "left")
+    crowded = reliable_checkpoint(crowded)
+    n_crowded = crowded.count()
+    if n_crowded == 0:
+        return df.withColumn(name, coarse * F.lit(SPLITS_PER_BUCKET))
+    side = F.broadcast(crowded) if n_crowded <= broadcast_rows else crowded
+    placed = df.withColumn("_coarse", coarse).join(side, [key, "_coarse"], "left")
     k = F.coalesce(F.col("_k"), F.lit(1)).cast("long")
     offset = micros - F.col("_coarse") * F.lit(width)
     sub = F.least(F.floor(offset * k / F.lit(width)).cast("long"), k - 1)

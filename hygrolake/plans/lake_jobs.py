@@ -21,6 +21,7 @@ from hygrolake import session
 from hygrolake.functions.clock import ntz
 from hygrolake.operators import lake
 from hygrolake.sources import bronze, silver, state, tables
+from hygrolake.session import reliable_checkpoint
 
 CURSOR_FORMAT = "%Y-%m-%dT%H:%M:%S.%f"
 # Run id of the one-off bronze write: the export run time, yyyyMMdd_HHmmss.
@@ -129,7 +130,7 @@ def refresh_silver(
     newest = new_files.agg(F.max("key")).first()[0]
     if newest is None:
         return silver.read_silver(spark, silver_root).limit(0) if _exists(spark, silver_root) else _empty_silver(spark)
-    months = lake.affected_partitions(new_files).checkpoint()
+    months = reliable_checkpoint(lake.affected_partitions(new_files))
     rebuilt = rebuild_months(spark, lines, months, silver_root, quarantine_path)
     state.save_state(state.with_cursor(spark, current_state, state.SILVER_JOB, newest, now), state_path)
     return rebuilt

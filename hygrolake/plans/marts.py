@@ -16,6 +16,7 @@ from hygrolake.functions.clock import ntz
 from hygrolake.operators import alerts, quality, ranking, serving, staging, streaks, summaries
 from hygrolake.plans import reports
 from hygrolake.sources import tables, upsert
+from hygrolake.session import reliable_checkpoint
 
 MART_NAMES = ["daily_summary", "monthly_summary", "hourly_profile", "extreme_days", "humidity_streaks"]
 
@@ -176,11 +177,11 @@ def refresh_dashboard(raw: DataFrame, as_of, start, end) -> DataFrame:
     again, with the range pushed into the scan.
     """
     stg = staging.stg_readings(raw)
-    daily = summaries.daily_summary(stg).checkpoint()
-    profile = summaries.hourly_profile(stg).checkpoint()
-    status = serving.current_status(stg, as_of).checkpoint()
-    total = serving.total_readings(stg, as_of).checkpoint()
-    longest = streaks.longest_streaks(streaks.humidity_streaks(stg)).checkpoint()
+    daily = reliable_checkpoint(summaries.daily_summary(stg))
+    profile = reliable_checkpoint(summaries.hourly_profile(stg))
+    status = reliable_checkpoint(serving.current_status(stg, as_of))
+    total = reliable_checkpoint(serving.total_readings(stg, as_of))
+    longest = reliable_checkpoint(streaks.longest_streaks(streaks.humidity_streaks(stg)))
     series = serving.adaptive_series(stg, daily, start, end)
     rolling = serving.adaptive_rolling_means(stg, daily, start, end)
     temp_range = serving.daily_temperature_range(daily, start, end)
@@ -251,7 +252,7 @@ def incremental_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataF
     upsert.write_partitioned(
         with_daily_partition(summaries.daily_summary(staging.stg_readings(before))), daily_path, DAILY_PARTITION
     )
-    fresh = upsert_daily(spark, raw, reports.UPSERT_SINCE, daily_path).checkpoint()
+    fresh = reliable_checkpoint(upsert_daily(spark, raw, reports.UPSERT_SINCE, daily_path))
     touched = fresh.select("sensor_id", "day")
     return read_daily_table(spark, daily_path).join(touched, ["sensor_id", "day"], "left_semi")
 

@@ -15,7 +15,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "hygrolake.work.dir"
 
@@ -63,3 +63,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's checkpoint folder (set up first for local runs).
+
+    Used to compute a result once and cut the lineage behind it, so that a
+    lost executor recomputes from the checkpoint rather than from the sources.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

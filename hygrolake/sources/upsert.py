@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hygrolake.session import reliable_checkpoint
+
 
 def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -29,7 +31,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
         merged = kept.unionByName(updates.select(*stored.columns))
     else:
         merged = updates
-    merged = merged.checkpoint()
+    merged = reliable_checkpoint(merged)
     (
         merged.repartition(partition_col)
         .write.mode("overwrite")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hygrolake.operators import lake
+from hygrolake.session import reliable_checkpoint
 
 MERGED_SCHEMA = T.StructType(
     [
@@ -50,7 +51,7 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_root: str, q
         combined = batch
     merged = lake.dedup_readings(combined).select(*MERGED_COLUMNS)
     # Materialize before replacing the months it was read from.
-    merged = merged.checkpoint()
+    merged = reliable_checkpoint(merged)
     (
         merged.repartitionByRange("year", "month", "sensor_id", "timestamp")
         .sortWithinPartitions("year", "month", "sensor_id", "timestamp")
