@@ -33,6 +33,23 @@ def latest_reading(stg: DataFrame) -> DataFrame:
     )
 
 
+def latest_from_cells(cells: DataFrame) -> DataFrame:
+    """:func:`latest_reading` rolled up from the hourly cells of the summaries module."""
+    return cells.groupBy("sensor_id").agg(F.max("_latest").alias("_n")).select(
+        "sensor_id",
+        F.col("_n.read_at_utc").alias("time"),
+        F.col("_n.temperature_f").cast("double").alias("temperature_f"),
+        F.col("_n.humidity_percent").cast("double").alias("humidity_percent"),
+    )
+
+
+def totals_from_cells(cells: DataFrame, as_of) -> DataFrame:
+    """:func:`total_readings` rolled up from the hourly cells."""
+    return cells.groupBy("sensor_id").agg(F.sum("reading_count").alias("total_readings")).select(
+        "sensor_id", ntz(as_of).alias("time"), "total_readings"
+    )
+
+
 def whole_minutes_between(earlier, later):
     """Whole minutes elapsed from ``earlier`` to ``later``, truncated toward zero."""
     return F.timestamp_diff("MINUTE", earlier, later)
@@ -63,9 +80,12 @@ def threshold_bands(stg: DataFrame) -> DataFrame:
     )
 
 
-def current_status(stg: DataFrame, as_of) -> DataFrame:
-    """The three status tiles per sensor: latest °F, latest humidity and minutes since, with bands."""
-    latest = latest_reading(stg)
+def current_status(stg: DataFrame, as_of, latest: DataFrame | None = None) -> DataFrame:
+    """The three status tiles per sensor: latest °F, latest humidity and minutes since, with bands.
+
+    ``latest`` may pass precomputed :func:`latest_reading` rows.
+    """
+    latest = latest if latest is not None else latest_reading(stg)
     minutes = whole_minutes_between(F.col("time"), ntz(as_of)).cast("long")
     return latest.select(
         "sensor_id",

@@ -132,3 +132,42 @@ def touched_days(stg_with_received: DataFrame, since) -> DataFrame:
         .select("sensor_id", F.to_date("read_at_local").alias("day"))
         .distinct()
     )
+
+
+def hourly_cells(stg: DataFrame) -> DataFrame:
+    """Per sensor, local day and local hour: mergeable aggregates of the staged readings.
+
+    Count, minimum, maximum, summed cents and non-null count of each measure,
+    and the newest reading (by UTC time, then °F, then humidity).  Every
+    daily, hourly-profile, total and latest-value figure rolls up exactly from
+    these cells, so jobs that need several of them scan the readings once.
+    """
+    aggs = [F.count(F.lit(1)).alias("reading_count")]
+    for prefix, col in DAILY_MEASURES:
+        aggs += _sum_count(prefix, col)
+    aggs.append(F.max(F.struct("read_at_utc", "temperature_f", "humidity_percent")).alias("_latest"))
+    return stg.groupBy(
+        "sensor_id", F.to_date("read_at_local").alias("day"), F.hour("read_at_local").alias("hour_of_day")
+    ).agg(*aggs)
+
+
+def _roll_up(cells: DataFrame, keys, with_min_max: bool) -> DataFrame:
+    aggs = [F.sum("reading_count").alias("reading_count")]
+    for prefix, _ in DAILY_MEASURES:
+        if with_min_max:
+            aggs += [F.min(f"{prefix}_min").alias(f"{prefix}_min"), F.max(f"{prefix}_max").alias(f"{prefix}_max")]
+        aggs += [F.sum(f"_{prefix}_cents").alias(f"_{prefix}_cents"), F.sum(f"_{prefix}_n").alias(f"_{prefix}_n")]
+    return cells.groupBy(*keys).agg(*aggs)
+
+
+def daily_from_cells(cells: DataFrame) -> DataFrame:
+    """The daily summary rolled up from :func:`hourly_cells`."""
+    return finish_daily(_roll_up(cells, ["sensor_id", "day"], True))
+
+
+def profile_from_cells(cells: DataFrame) -> DataFrame:
+    """The hourly profile rolled up from :func:`hourly_cells`."""
+    rolled = _roll_up(cells.withColumn("month_num", F.month("day")), ["sensor_id", "month_num", "hour_of_day"], False)
+    rolled = _finish_means(rolled, [p for p, _ in DAILY_MEASURES])
+    month_name = F.date_format(F.make_date(F.lit(2000), F.col("month_num"), F.lit(1)), "MMM")
+    return rolled.withColumn("month_name", month_name).select(*HOURLY_COLUMNS)

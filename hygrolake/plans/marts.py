@@ -35,9 +35,11 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_root: str, as_of, view_
     stg.createOrReplaceTempView(view_name)
     staged = spark.table(view_name)
     out = out_root.rstrip("/")
-    _write_table(summaries.daily_summary(staged), f"{out}/daily_summary")
+    # Daily and hourly marts roll up from one checkpointed pass of hourly cells.
+    cells = reliable_checkpoint(summaries.hourly_cells(staged))
+    _write_table(summaries.daily_from_cells(cells), f"{out}/daily_summary")
     _write_table(summaries.monthly_summary(staged), f"{out}/monthly_summary")
-    _write_table(summaries.hourly_profile(staged), f"{out}/hourly_profile")
+    _write_table(summaries.profile_from_cells(cells), f"{out}/hourly_profile")
     stored_daily = spark.read.parquet(f"{out}/daily_summary")
     _write_table(ranking.extreme_days(stored_daily, as_of), f"{out}/extreme_days")
     _write_table(streaks.humidity_streaks(staged), f"{out}/humidity_streaks")
@@ -177,10 +179,11 @@ def refresh_dashboard(raw: DataFrame, as_of, start, end) -> DataFrame:
     again, with the range pushed into the scan.
     """
     stg = staging.stg_readings(raw)
-    daily = reliable_checkpoint(summaries.daily_summary(stg))
-    profile = reliable_checkpoint(summaries.hourly_profile(stg))
-    status = reliable_checkpoint(serving.current_status(stg, as_of))
-    total = reliable_checkpoint(serving.total_readings(stg, as_of))
+    cells = reliable_checkpoint(summaries.hourly_cells(stg))
+    daily = reliable_checkpoint(summaries.daily_from_cells(cells))
+    profile = summaries.profile_from_cells(cells)
+    status = serving.current_status(None, as_of, latest=serving.latest_from_cells(cells))
+    total = serving.totals_from_cells(cells, as_of)
     longest = reliable_checkpoint(streaks.longest_streaks(streaks.humidity_streaks(stg)))
     series = serving.adaptive_series(stg, daily, start, end)
     rolling = serving.adaptive_rolling_means(stg, daily, start, end)

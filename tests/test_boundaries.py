@@ -238,3 +238,18 @@ def test_duplicate_versions(spark):
                            ("s", ts("2024-01-02 00:00:00"), 1.0, 1.0, 1.0)])
     rows = quality.duplicate_readings(raw).collect()
     assert [(r.n_rows, r.n_versions) for r in rows] == [(3, 2)]
+
+
+def test_roll_ups_from_hourly_cells_equal_direct_summaries(spark):
+    import os
+
+    from hygrolake.sources import tables
+
+    stg = staging.stg_readings(tables.readings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")))
+    cells = summaries.hourly_cells(stg)
+    assert sorted(summaries.daily_from_cells(cells).collect()) == sorted(summaries.daily_summary(stg).collect())
+    assert sorted(summaries.profile_from_cells(cells).collect()) == sorted(summaries.hourly_profile(stg).collect())
+    assert sorted(serving.latest_from_cells(cells).collect()) == sorted(serving.latest_reading(stg).collect())
+    assert sorted(serving.totals_from_cells(cells, "2025-04-01").collect()) == sorted(
+        serving.total_readings(stg, "2025-04-01").collect()
+    )
