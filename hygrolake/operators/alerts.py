@@ -47,49 +47,98 @@ def alert_check_now(raw: DataFrame, as_of, hours: float = WINDOW_HOURS, threshol
     )
 
 
+# Exact sums of humidity: doubles are summed as their shortest decimal text.
+EXACT = "decimal(36,16)"
+
+
 def threshold_breaches(
     raw: DataFrame,
     hours: float = WINDOW_HOURS,
     threshold: float = THRESHOLD,
-    bucket_hours: int = 48,
+    bucket_hours: float = 24,
+    target_rows=DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Every (sensor, distinct timestamp) whose trailing mean over (t - hours, t] exceeds ``threshold``.
 
-    Rows are first summed per (sensor, timestamp), which collapses repeated
-    rows map-side.  The range window then runs inside (sensor, time bucket)
-    partitions; rows from the last ``hours`` of a bucket are also copied into
-    the next bucket so that its first windows are complete.
+    The window sum is a difference of exact prefix sums, so no partition
+    needs a whole window of rows:
+
+    1. rows are summed per (sensor, timestamp) in decimals (repeated rows
+       collapse map-side);
+    2. each instant t adds a probe at t - hours to the same timeline; inside
+       (sensor, time bucket) partitions - crowded buckets split - a running
+       sum gives every instant and probe its prefix within the bucket
+       (an instant exactly at a probe's time counts as before it, so it
+       falls outside that window);
+    3. per-bucket totals become per-sensor offsets, turning bucket prefixes
+       into prefixes over the sensor's whole history;
+    4. each instant meets its probe in an equi-join on (sensor, t), and the
+       window's sum and count are the differences of their prefixes.
+
+    The comparison with the threshold is made on the exact sums; the mean is
+    returned as a double.
     """
-    if bucket_hours < hours:
-        raise ValueError("bucket_hours must be at least the window length")
-    per_instant = (
+    span = int(hours * MICROS_PER_HOUR)
+    instants = (
         raw.where(F.col("timestamp").isNotNull())
-        .select("sensor_id", "timestamp", _humidity_value().alias("_h"))
+        .select("sensor_id", "timestamp", _humidity_value().cast(EXACT).alias("_h"))
         .groupBy("sensor_id", "timestamp")
-        .agg(F.sum("_h").alias("_s"), F.count("_h").alias("_n"))
-        .withColumn("_t", epoch_micros("timestamp"))
+        .agg(F.coalesce(F.sum("_h"), F.lit(0).cast(EXACT)).alias("_s"), F.count("_h").alias("_n"))
+        .select("sensor_id", epoch_micros("timestamp").alias("_origin"), "_s", "_n")
+    )
+    zero = F.lit(0).cast(EXACT)
+    events = instants.select(
+        "sensor_id", F.col("_origin").alias("_time"), F.lit(0).alias("_kind"), "_s", "_n", "_origin"
+    ).unionByName(
+        instants.select(
+            "sensor_id",
+            (F.col("_origin") - F.lit(span)).alias("_time"),
+            F.lit(1).alias("_kind"),
+            zero.alias("_s"),
+            F.lit(0).cast("long").alias("_n"),
+            "_origin",
+        )
+    )
+    bucketed = with_time_buckets(events, "_time", bucket_hours, target_rows, is_micros=True)
+    w = (
+        Window.partitionBy("sensor_id", "_bucket")
+        .orderBy("_time", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = bucketed.withColumn("_ls", F.sum("_s").over(w)).withColumn("_ln", F.sum("_n").over(w))
+    totals = bucketed.groupBy("sensor_id", "_bucket").agg(F.sum("_s").alias("_ts"), F.sum("_n").alias("_tn"))
+    wb = Window.partitionBy("sensor_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "sensor_id",
+        "_bucket",
+        F.coalesce(F.sum("_ts").over(wb), zero).alias("_os"),
+        F.coalesce(F.sum("_tn").over(wb), F.lit(0).cast("long")).alias("_on"),
+    )
+    prefix = local.join(offsets, ["sensor_id", "_bucket"]).select(
+        "sensor_id",
+        "_kind",
+        "_origin",
+        (F.col("_ls") + F.col("_os")).alias("_gs"),
+        (F.col("_ln") + F.col("_on")).alias("_gn"),
+    )
+    now = prefix.where(F.col("_kind") == 0).select(
+        "sensor_id", "_origin", F.col("_gs").alias("_s_now"), F.col("_gn").alias("_n_now")
+    )
+    back = prefix.where(F.col("_kind") == 1).select(
+        "sensor_id", "_origin", F.col("_gs").alias("_s_back"), F.col("_gn").alias("_n_back")
+    )
+    window = now.join(back, ["sensor_id", "_origin"]).select(
+        "sensor_id",
+        "_origin",
+        (F.col("_s_now") - F.col("_s_back")).alias("_ws"),
+        (F.col("_n_now") - F.col("_n_back")).alias("_wn"),
+    )
+    above = (F.col("_wn") > 0) & (F.col("_ws") > F.lit(threshold).cast(EXACT) * F.col("_wn").cast("decimal(20,0)"))
+    return window.where(above).select(
+        "sensor_id",
+        from_epoch_micros("_origin").alias("timestamp"),
+        (F.col("_ws").cast("double") / F.col("_wn")).alias("avg_humidity"),
     )
-    width = int(bucket_hours * MICROS_PER_HOUR)
-    span = int(hours * MICROS_PER_HOUR)
-    home = F.floor(F.col("_t") / F.lit(width)).cast("long")
-    # A row also feeds the next bucket when it lies within `hours` of that bucket's start.
-    feeds_next = (home + 1) * F.lit(width) - F.col("_t") < F.lit(span)
-    placed = per_instant.withColumn("_home", home).withColumn(
-        "_copies",
-        F.when(
-            feeds_next,
-            F.array(F.struct(F.col("_home").alias("b"), F.lit(True).alias("own")),
-                    F.struct((F.col("_home") + 1).alias("b"), F.lit(False).alias("own"))),
-        ).otherwise(F.array(F.struct(F.col("_home").alias("b"), F.lit(True).alias("own")))),
-    )
-    placed = placed.select("sensor_id", "timestamp", "_t", "_s", "_n", F.explode("_copies").alias("_c")).select(
-        "sensor_id", "timestamp", "_t", "_s", "_n", F.col("_c.b").alias("_bucket"), F.col("_c.own").alias("_own")
-    )
-    w = Window.partitionBy("sensor_id", "_bucket").orderBy("_t").rangeBetween(-(span - 1), 0)
-    means = placed.withColumn("_ws", F.sum("_s").over(w)).withColumn("_wn", F.sum("_n").over(w))
-    return means.where(F.col("_own") & (F.col("_wn") > 0)).select(
-        "sensor_id", "timestamp", (F.col("_ws") / F.col("_wn")).alias("avg_humidity")
-    ).where(F.col("avg_humidity") > F.lit(threshold))
 
 
 # --- cooldown -------------------------------------------------------------------

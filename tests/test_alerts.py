@@ -50,9 +50,22 @@ def test_breaches_do_not_depend_on_bucket_width(spark):
         if rng.random() < 0.05:
             rows.append(rows[-1])
     raw = readings(spark, rows)
-    wide = sorted((r.sensor_id, r.timestamp, round(r.avg_humidity, 9)) for r in alerts.threshold_breaches(raw, bucket_hours=24 * 3650).collect())
-    narrow = sorted((r.sensor_id, r.timestamp, round(r.avg_humidity, 9)) for r in alerts.threshold_breaches(raw, bucket_hours=12).collect())
-    assert wide == narrow and len(wide) > 10
+
+    def run(**kw):
+        return sorted((r.sensor_id, r.timestamp, r.avg_humidity) for r in alerts.threshold_breaches(raw, **kw).collect())
+
+    wide = run(bucket_hours=24 * 3650, target_rows=None)
+    assert len(wide) > 10
+    # Exact sums: any bucketing, including crowded buckets split, gives identical results.
+    assert run(bucket_hours=1) == wide
+    assert run(bucket_hours=24 * 3650, target_rows=9) == wide
+
+
+def test_instant_without_humidity_still_gets_a_mean(spark):
+    raw = readings(spark, [("s", _at(0), 20.0, 68.0, 70.0), ("s", _at(24, 30), 20.0, 68.0, 80.0),
+                           ("s", _at(25), 20.0, 68.0, None), ("s", _at(25), 20.0, 68.0, float("nan"))])
+    got = {r.timestamp: r.avg_humidity for r in alerts.threshold_breaches(raw, bucket_hours=1).collect()}
+    assert got == {_at(0): 70.0, _at(24, 30): 80.0, _at(25): 80.0}
 
 
 def test_pointer_doubling_equals_sequential_scan(spark):
