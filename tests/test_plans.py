@@ -49,7 +49,7 @@ def test_history_windows_are_partitioned_by_time_bucket(spark, name):
     row_level = []
     for w in windows:
         partition, order = w.rsplit("], [", 2)[-2:]
-        if any(key in order for key in ("read_at_", "_pos#", "_t#")):
+        if any(key in order for key in ("read_at_", "_pos#", "_t#", "_time#")):
             row_level.append((partition, w))
     assert row_level
     for partition, w in row_level:
