@@ -44,3 +44,27 @@ def test_arrival_lag_quantiles_are_within_the_rank_bound(spark):
             tolerance = math.ceil(0.01 * n)
             positions = [i + 1 for i, v in enumerate(values) if v == value]
             assert positions and min(abs(p - target) for p in positions) <= tolerance
+
+
+def test_monthly_quartiles_are_within_the_rank_bound(spark):
+    tables_dir = data_dir("sf0.01")
+    got = {(r.sensor_id, r.month): r for r in reports.monthly_summary(spark, tables_dir).collect()}
+    stg = reports.stg_readings(spark, tables_dir)
+    values = {}
+    for r in stg.select("sensor_id", "read_at_local", "temperature_f", "humidity_percent").collect():
+        key = (r.sensor_id, r.read_at_local.date().replace(day=1))
+        values.setdefault(key, ([], []))
+        if r.temperature_f is not None:
+            values[key][0].append(r.temperature_f)
+        values[key][1].append(r.humidity_percent)
+    assert set(values) == set(got)
+    for key, (temps, hums) in values.items():
+        row = got[key]
+        for series, prefix in ((temps, "temp_f"), (hums, "humidity")):
+            ordered = sorted(series)
+            n = len(ordered)
+            for q, name in ((0.25, "p25"), (0.5, "median"), (0.75, "p75")):
+                value = getattr(row, f"{prefix}_{name}")
+                positions = [i + 1 for i, v in enumerate(ordered) if v == value]
+                assert positions, (key, prefix, name)
+                assert min(abs(p - math.ceil(q * n)) for p in positions) <= math.ceil(0.01 * n)
