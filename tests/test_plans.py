@@ -69,3 +69,17 @@ ALLOWED = {"cooldown_alerts", "alert_messages"}
 def test_no_python_in_the_plan(spark, name):
     text = plan(getattr(reports, name)(spark, data_dir("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("name", ["humidity_streaks", "extreme_days", "longest_streaks"])
+def test_top_k_is_limited_before_the_shuffle(spark, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = getattr(reports, name)(spark, data_dir("sf0.001"))
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            df.explain()
+        text = buffer.getvalue()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in text and "Partial" in text
