@@ -45,52 +45,76 @@ OUTPUT_SCHEMA = T.StructType(
 
 
 def alert_step(window: int, threshold: float, cooldown: int):
-    """The per-sensor state update, self-contained so it ships to Python workers by value."""
+    """The per-sensor state update, self-contained so it ships to Python workers by value.
+
+    The buffer is kept sorted by time with prefix sums of humidity (exact
+    decimals of each value's shortest text) and of non-null counts, so an
+    in-order row costs two binary searches and an append; a late row is
+    inserted and the prefix sums are rebuilt from its position.  The breach
+    test compares the exact window sum with threshold x count, the same rule
+    as the batch breaches.
+    """
 
     def step(key, chunks, state):
+        import bisect
+        from decimal import Decimal, localcontext
+
         import numpy as np
         import pandas as pd
 
         frames = [c for c in chunks if len(c)]
         if state.exists:
             newest, buf_t, buf_h, alerts = state.get
-            t_arr = np.asarray(buf_t or [], dtype=np.int64)
-            h_arr = np.asarray([np.nan if v is None else v for v in (buf_h or [])], dtype=np.float64)
-            alerts = list(alerts or [])
+            times = [int(v) for v in (buf_t or [])]
+            values = [None if v is None or v != v else float(v) for v in (buf_h or [])]
+            alerts = [int(a) for a in (alerts or [])]
         else:
-            newest, t_arr, h_arr, alerts = None, np.zeros(0, np.int64), np.zeros(0, np.float64), []
+            newest, times, values, alerts = None, [], [], []
         out_t, out_h = [], []
         if frames:
-            pdf = pd.concat(frames, ignore_index=True)
-            pdf = pdf.sort_values(["_r", "_t", "_h"], kind="mergesort", na_position="first")
-            for t, h in zip(pdf["_t"].to_numpy(), pdf["_h"].to_numpy(dtype=np.float64)):
-                t = int(t)
-                if newest is not None and t <= newest - window:
-                    continue
-                pos = int(np.searchsorted(t_arr, t, side="right"))
-                t_arr = np.insert(t_arr, pos, t)
-                h_arr = np.insert(h_arr, pos, h)
-                newest = t if newest is None else max(newest, t)
-                lo = int(np.searchsorted(t_arr, t - window, side="right"))
-                hi = int(np.searchsorted(t_arr, t, side="right"))
-                values = h_arr[lo:hi]
-                values = values[~np.isnan(values)]
-                if len(values) and values.mean() > threshold:
-                    if not any(a > t - cooldown for a in alerts):
+            with localcontext() as ctx:
+                ctx.prec = 60
+                limit = Decimal(repr(float(threshold)))
+
+                def rebuild(start):
+                    del sums[start + 1 :]
+                    del counts[start + 1 :]
+                    for v in values[start:]:
+                        sums.append(sums[-1] + (Decimal(repr(v)) if v is not None else 0))
+                        counts.append(counts[-1] + (1 if v is not None else 0))
+
+                sums, counts = [Decimal(0)], [0]
+                rebuild(0)
+                pdf = pd.concat(frames, ignore_index=True)
+                pdf = pdf.sort_values(["_r", "_t", "_h"], kind="mergesort", na_position="first")
+                for t, h in zip(pdf["_t"].to_numpy(), pdf["_h"].to_numpy(dtype=np.float64)):
+                    t = int(t)
+                    h = None if h != h else float(h)
+                    if newest is not None and t <= newest - window:
+                        continue
+                    if not times or t >= times[-1]:
+                        times.append(t)
+                        values.append(h)
+                        sums.append(sums[-1] + (Decimal(repr(h)) if h is not None else 0))
+                        counts.append(counts[-1] + (1 if h is not None else 0))
+                    else:
+                        pos = bisect.bisect_right(times, t)
+                        times.insert(pos, t)
+                        values.insert(pos, h)
+                        rebuild(pos)
+                    newest = t if newest is None else max(newest, t)
+                    lo = bisect.bisect_right(times, t - window)
+                    hi = bisect.bisect_right(times, t)
+                    n = counts[hi] - counts[lo]
+                    total = sums[hi] - sums[lo]
+                    if n and total > limit * n and not any(a > t - cooldown for a in alerts):
                         alerts.append(t)
                         out_t.append(t)
-                        out_h.append(float(values.mean()))
-            keep = t_arr > newest - 2 * window
-            t_arr, h_arr = t_arr[keep], h_arr[keep]
+                        out_h.append(float(total) / n)
+            keep = bisect.bisect_right(times, newest - 2 * window)
+            times, values = times[keep:], values[keep:]
             alerts = [a for a in alerts if a > newest - (window + cooldown)]
-            state.update(
-                (
-                    int(newest),
-                    [int(v) for v in t_arr],
-                    [None if np.isnan(v) else float(v) for v in h_arr],
-                    [int(a) for a in alerts],
-                )
-            )
+            state.update((int(newest), times, values, alerts))
         yield pd.DataFrame({"sensor_id": [key[0]] * len(out_t), "_t": out_t, "avg_humidity": out_h})
 
     return step
