@@ -154,13 +154,13 @@ def _cooldown_scan(breaches: DataFrame, cooldown: int) -> DataFrame:
     def per_sensor(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_t", kind="mergesort")
         times = pdf["_t"].to_numpy()
-        keep = np.zeros(len(times), dtype=bool)
-        last = None
-        for i, t in enumerate(times):
-            if last is None or t - last >= cooldown:
-                keep[i] = True
-                last = t
-        return pdf[keep][["sensor_id", "_t", "avg_humidity"]]
+        # Jump from each alert straight to the first breach a cooldown later.
+        picked = []
+        i = 0
+        while i < len(times):
+            picked.append(i)
+            i = int(np.searchsorted(times, times[i] + cooldown, side="left"))
+        return pdf.iloc[picked][["sensor_id", "_t", "avg_humidity"]]
 
     prepared = breaches.select("sensor_id", epoch_micros("timestamp").alias("_t"), "avg_humidity")
     out = prepared.groupBy("sensor_id").applyInPandas(
