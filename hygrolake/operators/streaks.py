@@ -34,10 +34,20 @@ HIGH_HUMIDITY = 60
 ORDER = ["read_at_local", "read_at_utc", "humidity_percent"]
 
 
+def _distinct_rows(stg: DataFrame) -> DataFrame:
+    """Distinct (sensor, local time, UTC time, humidity) with their multiplicity ``_m``.
+
+    Copies are interchangeable in the run order, so runs are labelled over
+    distinct rows and counted with weights; a large group of copies collapses
+    map-side instead of filling one window partition.
+    """
+    return stg.groupBy("sensor_id", *ORDER).agg(F.count(F.lit(1)).alias("_m"))
+
+
 def _label_local_runs(stg: DataFrame, threshold, bucket_hours: float, target_rows) -> DataFrame:
-    """Add _bucket, is_high and _run (1-based run index inside the sensor's bucket)."""
+    """Distinct rows with _m, _bucket, is_high and _run (1-based run index inside the sensor's bucket)."""
     w = Window.partitionBy("sensor_id", "_bucket").orderBy(*ORDER)
-    df = with_time_buckets(stg, "read_at_local", bucket_hours, target_rows).withColumn(
+    df = with_time_buckets(_distinct_rows(stg), "read_at_local", bucket_hours, target_rows).withColumn(
         "is_high", F.col("humidity_percent") >= F.lit(threshold)
     )
     prev = F.lag("is_high").over(w)
@@ -53,9 +63,9 @@ def _pieces(labelled: DataFrame) -> DataFrame:
         F.max("is_high").alias("is_high"),
         F.min("read_at_local").alias("start"),
         F.max("read_at_local").alias("end"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(cents("humidity_percent")).alias("hum_cents"),
-        F.count("humidity_percent").alias("hum_n"),
+        F.sum("_m").alias("rows"),
+        F.sum(cents("humidity_percent") * F.col("_m")).alias("hum_cents"),
+        F.sum(F.when(F.col("humidity_percent").isNotNull(), F.col("_m")).otherwise(0)).alias("hum_n"),
         F.max("humidity_percent").alias("peak"),
     )
     wb = Window.partitionBy("sensor_id", "_bucket")
@@ -110,13 +120,18 @@ def runs(stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: float = 24, targ
 def threshold_runs(
     stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS
 ) -> DataFrame:
-    """Each staged row with its high flag, the local start of its run and the run's row count."""
+    """Each staged row with its high flag, the local start of its run and the run's row count.
+
+    Runs are labelled over distinct rows; every staged row then takes its
+    distinct row's labels through an equi-join, which adaptive execution
+    splits when one group of copies is large.
+    """
     labelled = _label_local_runs(stg, threshold, bucket_hours, target_rows)
     wr = Window.partitionBy("sensor_id", "_bucket", "_run")
     wb = Window.partitionBy("sensor_id", "_bucket")
     rows = (
         labelled.withColumn("_local_start", F.min("read_at_local").over(wr))
-        .withColumn("_local_rows", F.count(F.lit(1)).over(wr))
+        .withColumn("_local_rows", F.sum("_m").over(wr))
         .withColumn("_n_runs", F.max("_run").over(wb))
     )
     stitched = _stitch(_pieces(labelled))
@@ -132,14 +147,17 @@ def threshold_runs(
         .when(F.col("_run") == F.col("_n_runs"), F.col("_last_rows"))
         .otherwise(F.col("_local_rows"))
     )
-    return joined.select(
+    labels = joined.select(
+        "sensor_id", *ORDER, "is_high", run_start.alias("run_start"), run_rows.cast("long").alias("run_rows")
+    )
+    return stg.select("sensor_id", *ORDER).join(labels, ["sensor_id", *ORDER]).select(
         "sensor_id",
         "read_at_utc",
         "read_at_local",
         "humidity_percent",
         "is_high",
-        run_start.alias("run_start"),
-        run_rows.cast("long").alias("run_rows"),
+        "run_start",
+        "run_rows",
     )
 
 

@@ -253,3 +253,17 @@ def test_roll_ups_from_hourly_cells_equal_direct_summaries(spark):
     assert sorted(serving.totals_from_cells(cells, "2025-04-01").collect()) == sorted(
         serving.total_readings(stg, "2025-04-01").collect()
     )
+
+
+def test_copies_count_in_runs_and_streaks(spark):
+    start = ts("2024-02-01 00:00:00")
+    rows = [("s", start, 20.0, 68.0, 40.0)]
+    rows += [("s", start + dt.timedelta(minutes=30), 20.0, 68.0, 70.0)] * 500  # one reading stored 500 times
+    rows += [("s", start + dt.timedelta(minutes=60), 20.0, 68.0, 65.0), ("s", start + dt.timedelta(minutes=90), 20.0, 68.0, 30.0)]
+    stg = staging.stg_readings(readings(spark, rows))
+    runs_out = streaks.threshold_runs(stg, target_rows=10).collect()
+    assert len(runs_out) == 503
+    assert {r.run_rows for r in runs_out if r.is_high} == {501}
+    streak = streaks.humidity_streaks(stg, target_rows=10).first()
+    assert (streak.reading_count, streak.duration_minutes) == (501, 501 * 30)
+    assert streak.avg_humidity == D("69.99")
