@@ -7,9 +7,9 @@ ranges.  Fixed-width buckets bound the work per task only as long as no
 sensor is very dense; here a bucket holding more than ``target_rows`` rows
 is cut into equal sub-ranges of time.  The crowded buckets come from one
 aggregate over (sensor, time) - there are at most total rows /
-``target_rows`` of them - which is checkpointed and counted before the rows
-are bucketed: with none crowded no join is needed; up to
-``broadcast_rows`` of them are broadcast; beyond that an ordinary join
+``target_rows`` of them - which is fetched (at most ``broadcast_rows`` + 1
+rows) before the rows are bucketed: with none crowded no join is needed; up
+to ``broadcast_rows`` of them are broadcast; beyond that an ordinary join
 runs, whose skewed partitions adaptive execution splits.
 
 Bucket ids are longs that increase with time within a sensor.
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros
-from hygrolake.session import reliable_checkpoint
 
 SPLITS_PER_BUCKET = 1 << 20
 DEFAULT_TARGET_ROWS = 2_000_000
@@ -55,11 +54,14 @@ def with_time_buckets(
         .where(F.col("count") > F.lit(target_rows))
         .select(key, "_coarse", F.least(F.ceil(F.col("count") / F.lit(target_rows)), F.lit(SPLITS_PER_BUCKET)).alias("_k"))
     )
-    crowded = reliable_checkpoint(crowded)
-    n_crowded = crowded.count()
-    if n_crowded == 0:
+    # One job: at most broadcast_rows + 1 crowded buckets come back to the driver.
+    found = crowded.limit(broadcast_rows + 1).collect()
+    if not found:
         return df.withColumn(name, coarse * F.lit(SPLITS_PER_BUCKET))
-    side = F.broadcast(crowded) if n_crowded <= broadcast_rows else crowded
+    if len(found) <= broadcast_rows:
+        side = F.broadcast(df.sparkSession.createDataFrame(found, crowded.schema))
+    else:
+        side = crowded
     placed = df.withColumn("_coarse", coarse).join(side, [key, "_coarse"], "left")
     k = F.coalesce(F.col("_k"), F.lit(1)).cast("long")
     offset = micros - F.col("_coarse") * F.lit(width)
