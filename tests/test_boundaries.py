@@ -267,3 +267,21 @@ def test_copies_count_in_runs_and_streaks(spark):
     streak = streaks.humidity_streaks(stg, target_rows=10).first()
     assert (streak.reading_count, streak.duration_minutes) == (501, 501 * 30)
     assert streak.avg_humidity == D("69.99")
+
+
+def test_crowded_buckets_without_broadcast_give_the_same_buckets(spark):
+    from hygrolake.operators.buckets import with_time_buckets
+
+    start = ts("2024-01-01 00:00:00")
+    df = spark.createDataFrame(
+        [("a" if i % 3 else "b", start + dt.timedelta(minutes=7 * i)) for i in range(400)],
+        "sensor_id string, read_at_utc timestamp_ntz",
+    )
+    broadcast = sorted(with_time_buckets(df, "read_at_utc", 24, target_rows=20).collect())
+    plain = sorted(with_time_buckets(df, "read_at_utc", 24, target_rows=20, broadcast_rows=0).collect())
+    assert broadcast == plain
+    # Buckets grow with time within a sensor and none holds more than about the target.
+    counts = {}
+    for r in broadcast:
+        counts[(r.sensor_id, r._bucket)] = counts.get((r.sensor_id, r._bucket), 0) + 1
+    assert max(counts.values()) <= 40

@@ -148,3 +148,20 @@ def test_parse_errors_name_the_first_bad_field(spark):
     )
     got = sorted(tuple(r) for r in lake.bronze_parse_errors(lines).collect())
     assert got == [(key, 2, "temperature_c", "abc"), (key, 3, "timestamp", "bad"), (key, 4, "humidity_percent", "--3")]
+
+
+def test_bronze_reader_takes_flat_month_folders(spark, scratch_dir):
+    import gzip as gz
+
+    folder = f"{scratch_dir}/raw/readings/year=2024/month=02"
+    os.makedirs(folder)
+    with gz.open(f"{folder}/readings_20240301_000000.csv.gz", "wt") as fh:
+        fh.write("sensor_id,timestamp,temperature_c,temperature_f,humidity_percent\n")
+        fh.write("s,2024-02-10T00:00:00.000000,1.5,34.7,nan\n")
+        fh.write("s,2024-02-11T00:00:00.000000,,,\n")
+    rows = sorted(tuple(r) for r in bronze.read_bronze_files(spark, f"{scratch_dir}/raw").collect())
+    assert [(r[0], r[1], r[2], r[5], r[6]) for r in rows] == [
+        ("s", ts("2024-02-10 00:00:00"), 1.5, "2024", "02"),
+        ("s", ts("2024-02-11 00:00:00"), None, "2024", "02"),
+    ]
+    assert rows[0][4] != rows[0][4] and rows[1][4] is None
