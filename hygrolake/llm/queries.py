@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.llm import chunk_reuse, neighbours, packing, sharding, sketches, token_counts
+from hygrolake.llm import chunk_reuse, neighbours, packing, sharding, simhash, sketches, substrings, token_counts
 from hygrolake.sources.tables import table_path
 
 SHARD_BYTES = 64 * 2**20
@@ -32,6 +32,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, tables_dir, "documents"), limit_bytes=SHARD_BYTES)
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash of every document and the smallest id among the documents that near-duplicates connect it to."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, distance=3)
+    return found.select("doc_id", "fingerprint", "component_id")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     coded = chunk_reuse.encode_documents(_table(spark, tables_dir, "documents"), vocabulary=vocabulary("byte_bpe_50k.json"))
@@ -49,6 +55,12 @@ def token_counts_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_documents(docs, vocabulary=vocabulary("word_bpe_49k.json"), limit=CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the words that repeat 20 words of an earlier place, as counts and a digest."""
+    kept = substrings.remove_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in training sequences of at most 1024 tokens, one row per piece with a checksum of its ids."""
     docs = _table(spark, tables_dir, "documents")
