@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.llm import chunk_reuse, neighbours, packing, sharding, simhash, sketches, substrings, token_counts
+from hygrolake.llm import chunk_reuse, language, nearest, neighbours, packing, sharding, simhash, sketches, substrings, token_counts
 from hygrolake.sources.tables import table_path
 
 SHARD_BYTES = 64 * 2**20
@@ -32,6 +32,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, tables_dir, "documents"), limit_bytes=SHARD_BYTES)
 
 
+def learned_rows() -> Column:
+    """Documents that language profiles may learn from: all but a fifth held out by their ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 != 0, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, from profiles that have not seen the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents")
+    profiles = language.learn_profiles(docs, learn=learned_rows(), text_col="text", lang_col="lang")
+    found = language.identify_languages(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", (~learned_rows()).alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash of every document and the smallest id among the documents that near-duplicates connect it to."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, distance=3)
@@ -89,3 +102,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         sketches.resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
         sketches.resemblance(F.col("own"), F.col("following")).alias("near_next"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by integer inner product."""
+    vectors = nearest.quantize(_table(spark, tables_dir, "embeddings"), scale=256)
+    return nearest.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
