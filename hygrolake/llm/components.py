@@ -21,7 +21,8 @@ def _relink(links: DataFrame, larger: bool) -> DataFrame:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    lowest = links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    # Written out, so that the join below can split the links of a node that has very many.
+    lowest = reliable_checkpoint(links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")))
     joined = links.join(lowest, "a")
     if larger:
         moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))

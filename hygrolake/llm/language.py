@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.llm.batches import in_slices
+from hygrolake.session import reliable_checkpoint
 
 UNKNOWN = "und"
 GRAMS = (1, 2, 3)
@@ -59,15 +60,18 @@ def most_frequent(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarra
 def learn_profiles(docs: DataFrame, *, learn: Column, text_col: str, lang_col: str, per_language: int = LEARNED_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """Profiles of all languages among the rows where ``learn`` holds.
 
-    All rows are counted; of a language with more than ``per_language``
+    A language is a distinct value of ``lang_col``; there should be hundreds at
+    most.  All rows are counted; of a language with more than ``per_language``
     documents, about that many are learned from, chosen by their texts' hashes.
     """
     known = docs.where(learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")
     )
-    sizes = known.groupBy("lang").count()
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    sample = known.join(sizes, "lang").where(part < per_language / F.col("count")).select("lang", "text")
+    sizes = {row.lang: row["count"] for row in known.groupBy("lang").count().orderBy("lang").collect()}
+    if not sizes:
+        return {}
+    chance = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)]), F.col("lang"))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0 < chance)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_slices(batches, "text"):
@@ -75,9 +79,10 @@ def learn_profiles(docs: DataFrame, *, learn: Column, text_col: str, lang_col: s
                 codes, counts = gram_counts("\n".join(texts))
                 yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
 
-    grams = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    ranked = grams.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct(-F.col("n"), "gram"))), 1, PROFILE).alias("grams"))
-    return {row.lang: np.array([g.gram for g in row.grams], np.int64) for row in ranked.orderBy("lang").collect()}
+    counted = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = reliable_checkpoint(counted)
+    top = {lang: grams.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(PROFILE).collect() for lang in sizes}
+    return {lang: np.array([row.gram for row in rows], np.int64) for lang, rows in top.items()}
 
 
 class Profiles:
@@ -105,18 +110,17 @@ class Profiles:
         return self.languages[order[0]], 1.0 - float(distance[order[0]]) / max(1.0, float(distance[order[1]]))
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], *, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, replacing columns of these names.
+def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], *, text_col: str = "text", language_col: str = "language") -> DataFrame:
+    """``docs`` with the struct ``language_col`` (``name``, ``score``), which replaces a column of that name.
 
     The whole text is compared.  A null text and one without letters get
     ``und`` and score 0, as does every text when there are no profiles.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("name string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = Profiles(profiles)
         for texts in batches:
-            yield pd.DataFrame([known.predict(text) for text in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([known.predict(text) for text in texts], columns=["name", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("_language", predict(F.col(text_col)))
-    return found.select("*", "_language.lang_pred", "_language.score").drop("_language")
+    return docs.withColumn(language_col, predict.asNondeterministic()(F.col(text_col)))

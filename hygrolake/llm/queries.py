@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.llm import chunk_reuse, language, nearest, neighbours, packing, sharding, simhash, sketches, substrings, token_counts
+from hygrolake.llm import chunk_reuse, language, main_text, nearest, neighbours, packing, sharding, simhash, sketches, substrings, token_counts
 from hygrolake.sources.tables import table_path
 
 SHARD_BYTES = 64 * 2**20
@@ -42,7 +42,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     profiles = language.learn_profiles(docs, learn=learned_rows(), text_col="text", lang_col="lang")
     found = language.identify_languages(docs.select("doc_id", "text"), profiles)
-    return found.select("doc_id", (~learned_rows()).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", (~learned_rows()).alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +51,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "fingerprint", "component_id")
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = main_text.extract_main_text(pages, main_text.learn_model())
+    return found.select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     coded = chunk_reuse.encode_documents(_table(spark, tables_dir, "documents"), vocabulary=vocabulary("byte_bpe_50k.json"))
@@ -71,7 +78,7 @@ def token_counts_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the words that repeat 20 words of an earlier place, as counts and a digest."""
     kept = substrings.remove_repeats(_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.text", 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

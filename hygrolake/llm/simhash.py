@@ -203,8 +203,10 @@ def near_duplicates(
     rows = reliable_checkpoint(fingerprint_documents(docs, shingle=shingle, id_col=id_col, text_col=text_col))
     prints = reliable_checkpoint(rows.groupBy("bits").agg(F.min("doc_id").alias("first")))
     roots = connected_components(near_links(prints.select("bits"), distance=distance, crowded=crowded))
-    linked = prints.join(roots, prints.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
-    groups = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    linked = reliable_checkpoint(
+        prints.join(roots, prints.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    )
+    groups = reliable_checkpoint(linked.groupBy("root").agg(F.min("first").alias("component_id")))
     named = linked.join(groups, "root").select("bits", "component_id")
     return rows.join(named, "bits").select("doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -215,10 +217,11 @@ def keep_one_per_group(docs: DataFrame, *, shingle: int = 3, distance: int = 3,
     Rows equal in id and text are one document.  All columns stay.
     """
     found = reliable_checkpoint(near_duplicates(docs, shingle=shingle, distance=distance, id_col=id_col, text_col=text_col))
-    winners = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"), F.count("*").alias("size"))
+    sizes = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"), F.count("*").alias("size"))
     # Only groups of several documents lose any, so only their losers are looked up.
+    winners = reliable_checkpoint(sizes.where("size > 1"))
     losers = (
-        found.join(winners.where("size > 1"), found.component_id.eqNullSafe(winners.component_id))
+        found.join(winners, found.component_id.eqNullSafe(winners.component_id))
         .where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("kept")))
         .select(F.col("doc_id").alias("_lost_id"), F.col("text_hash").alias("_lost_hash"))
         .distinct()

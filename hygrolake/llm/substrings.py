@@ -140,23 +140,9 @@ def without_words(text: str, removed: np.ndarray) -> str:
     return "".join(text[0 if a == 0 else spans[a][0] : spans[b][0] if b < len(spans) else len(text)] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def remove_repeats(docs: DataFrame, *, window: int = WINDOW, keep_space: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every word that lies in ``window`` consecutive words which also start earlier in the corpus.
-
-    Earlier means in a document of smaller id, or further to the front of the
-    same one.  Returns one row per input row: ``doc_id``, ``text_hash`` (of the
-    input text), ``n_words``, ``n_removed`` and ``text``, the kept words with
-    one space between them or, with ``keep_space``, with their own white space.
-    A null text has no words.  A null id counts as smaller than any other; rows
-    of equal id are one document's versions, and neither comes earlier.
-    """
-    texts = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("place"),
-        F.xxhash64(text_col).alias("text_hash"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    )
-    runs = _runs(texts.select("place", "text_hash", "text"), window)
+def _known_ranges(texts: DataFrame, window: int) -> DataFrame:
+    """``ranges`` of windows that an earlier document has too, for each ``place`` and ``text_hash`` with any."""
+    runs = _runs(texts, window)
     shared = reliable_checkpoint(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
     runs = reliable_checkpoint(runs.join(shared, "anchor"))
     whole, first = _later(runs)
@@ -166,22 +152,41 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW, keep_space: bool =
     windows = reliable_checkpoint(_window_rows(texts, earliest.join(mixed, "anchor"), window))
     single, _ = _later(windows)
     found = whole.select("place", "text_hash", "start", "count").unionByName(single.select("place", "text_hash", "start", F.lit(1).alias("count")))
-    ranges = reliable_checkpoint(found.groupBy("place", "text_hash").agg(F.collect_set(F.struct("start", "count")).alias("ranges")))
+    return reliable_checkpoint(found.groupBy("place", "text_hash").agg(F.collect_set(F.struct("start", "count")).alias("ranges")))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_slices(batches, "text"):
+
+def remove_repeats(
+    docs: DataFrame, *, window: int = WINDOW, keep_space: bool = False, id_col: str = "doc_id", text_col: str = "text", cut_col: str = "cut"
+) -> DataFrame:
+    """Remove every word that lies in ``window`` consecutive words which also start earlier in the corpus.
+
+    Earlier means in a document of smaller id, or further to the front of the
+    same one.  Returns the rows of ``docs`` with the struct ``cut_col``, which
+    replaces a column of that name: ``n_words``, ``n_removed`` and ``text``, the
+    kept words with one space between them or, with ``keep_space``, with their
+    own white space.  A null text has no words.  A null id counts as smaller
+    than any other; rows of equal id are versions of one document, and neither
+    comes earlier.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    place = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    ranges = _known_ranges(docs.select(place.alias("place"), F.xxhash64(text).alias("text_hash"), text.alias("text")), window)
+
+    @F.pandas_udf("n_words long, n_removed long, text string")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, known in batches:
             rows = []
-            for text, known in zip(batch["text"], batch["ranges"]):
-                words, removed = covered_words(text, [(r["start"], r["count"]) for r in known] if known is not None else [], window)
+            for own, found in zip(texts, known):
+                words, removed = covered_words(own, [(r["start"], r["count"]) for r in found] if found is not None else [], window)
                 if keep_space:
-                    kept = without_words(text, removed) if removed.any() else text
+                    kept = without_words(own, removed) if removed.any() else own
                 else:
                     kept = b" ".join(itertools.compress(words, ~removed)).decode()
                 rows.append((len(words), int(removed.sum()), kept))
-            out = pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            out.insert(1, "text_hash", batch["text_hash"].array)
-            yield out
+            yield pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    joined = texts.join(ranges, ["place", "text_hash"], "left").select("doc_id", "text_hash", "text", "ranges")
-    return joined.mapInPandas(cut, "doc_id long, text_hash long, n_words long, n_removed long, text string")
+    names = [c for c in docs.columns if c != cut_col]
+    keyed = docs.select(*names, place.alias("_place"), F.xxhash64(text).alias("_text_hash"))
+    found = ranges.select(F.col("place").alias("_place"), F.col("text_hash").alias("_text_hash"), F.col("ranges").alias("_ranges"))
+    joined = keyed.join(found, ["_place", "_text_hash"], "left")
+    return joined.select(*names, cut.asNondeterministic()(text, "_ranges").alias(cut_col))
