@@ -19,14 +19,16 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from hygrolake.llm.batches import in_slices
 from hygrolake.session import reliable_checkpoint
 
 WINDOW = 20  # words
-GRAM = 5  # words whose hash may become an anchor
+GRAM = 8  # words whose hash may become an anchor; fewer would often repeat by chance
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -(2**63)
 WORD = re.compile(r"[^ \t-\r]+")
@@ -76,35 +78,60 @@ def runs_of(hashes: WordHashes, window: int = WINDOW, gram: int = GRAM) -> tuple
     return anchors[start].view(np.int64), hashes.stretch(start, start + count + window - 1).view(np.int64), start, count
 
 
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts compressed for the shuffle."""
+    press = zstandard.ZstdCompressor()
+    return texts.map(lambda text: press.compress(text.encode()))
+
+
+def unpacked(data: bytes) -> str:
+    return zstandard.ZstdDecompressor().decompress(data).decode()
+
+
+def _anchors(texts: DataFrame, window: int) -> DataFrame:
+    """Each document's anchors, once."""
+
+    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in in_slices(batches, "text"):
+            found = [np.unique(runs_of(WordHashes(text.encode().split()), window)[0]) for text in batch["text"]]
+            yield pd.DataFrame({"anchor": np.concatenate(found)})
+
+    return texts.select("text").mapInPandas(anchors, "anchor long")
+
+
 def _runs(texts: DataFrame, window: int) -> DataFrame:
+    """All runs of all documents."""
+
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_slices(batches, "text"):
             found = [runs_of(WordHashes(text.encode().split()), window) for text in batch["text"]]
             sizes = [len(f[0]) for f in found]
             anchor, content, start, count = (np.concatenate(column) for column in zip(*found))
-            place, text_hash = (np.repeat(batch[c].to_numpy(), sizes) for c in ("place", "text_hash"))
-            yield pd.DataFrame({"place": place, "text_hash": text_hash, "anchor": anchor, "content": content, "start": start, "count": count})
+            place, version = (np.repeat(batch[c].to_numpy(), sizes) for c in ("place", "version"))
+            yield pd.DataFrame({"place": place, "version": version, "anchor": anchor, "content": content, "start": start, "count": count})
 
-    return texts.mapInPandas(runs, "place long, text_hash long, anchor long, content long, start int, count int")
+    return texts.mapInPandas(runs, "place long, version int, anchor long, content long, start int, count int")
 
 
 def _window_rows(texts: DataFrame, unsettled: DataFrame, window: int) -> DataFrame:
     """The windows of the ``unsettled`` runs, one row each."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_slices(batches, "text"):
-            found = []
-            for row in batch.itertuples(index=False):
-                hashes = WordHashes(row.text.encode().split()).windows(window).view(np.int64)
-                counts = [run["count"] for run in row.runs]
-                start = np.concatenate([np.arange(run["start"], run["start"] + run["count"]) for run in row.runs])
-                anchor = np.repeat([run["anchor"] for run in row.runs], counts)
-                found.append(pd.DataFrame({"place": row.place, "text_hash": row.text_hash, "anchor": anchor, "content": hashes[start], "start": start}))
-            yield pd.concat(found)
-
-    by_document = unsettled.groupBy("place", "text_hash").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
-    joined = texts.join(by_document, ["place", "text_hash"]).select("place", "text_hash", "text", "runs")
-    return joined.mapInPandas(windows, "place long, text_hash long, anchor long, content long, start int")
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                found = []
+                for row in batch.iloc[first : first + 500].itertuples(index=False):
+                    hashes = WordHashes(unpacked(row.text).encode().split()).windows(window).view(np.int64)
+                    counts = [run["count"] for run in row.runs]
+                    start = np.concatenate([np.arange(run["start"], run["start"] + run["count"]) for run in row.runs])
+                    anchor = np.repeat([run["anchor"] for run in row.runs], counts)
+                    found.append(pd.DataFrame({"place": row.place, "version": row.version, "anchor": anchor, "content": hashes[start], "start": start}))
+                yield pd.concat(found)
+
+    by_document = unsettled.groupBy("place", "version").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+    joined = texts.withColumn("text", packed("text")).join(by_document, ["place", "version"]).select("place", "version", "text", "runs")
+    return joined.mapInPandas(windows, "place long, version int, anchor long, content long, start int")
 
 
 def _later(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,9 +168,9 @@ def without_words(text: str, removed: np.ndarray) -> str:
 
 
 def _known_ranges(texts: DataFrame, window: int) -> DataFrame:
-    """``ranges`` of windows that an earlier document has too, for each ``place`` and ``text_hash`` with any."""
+    """``ranges`` of windows that an earlier document has too, for each ``place`` and ``version`` with any."""
     runs = _runs(texts, window)
-    shared = reliable_checkpoint(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
+    shared = reliable_checkpoint(_anchors(texts, window).groupBy("anchor").count().where("count > 1").select("anchor"))
     runs = reliable_checkpoint(runs.join(shared, "anchor"))
     whole, first = _later(runs)
     # Runs of different content under one anchor may still have windows in common.
@@ -151,8 +178,8 @@ def _known_ranges(texts: DataFrame, window: int) -> DataFrame:
     earliest = runs.join(first, ["anchor", "content"]).where(F.col("place") == F.col("first")).drop("content", "first")
     windows = reliable_checkpoint(_window_rows(texts, earliest.join(mixed, "anchor"), window))
     single, _ = _later(windows)
-    found = whole.select("place", "text_hash", "start", "count").unionByName(single.select("place", "text_hash", "start", F.lit(1).alias("count")))
-    return reliable_checkpoint(found.groupBy("place", "text_hash").agg(F.collect_set(F.struct("start", "count")).alias("ranges")))
+    found = whole.select("place", "version", "start", "count").unionByName(single.select("place", "version", "start", F.lit(1).alias("count")))
+    return reliable_checkpoint(found.groupBy("place", "version").agg(F.collect_set(F.struct("start", "count")).alias("ranges")))
 
 
 def remove_repeats(
@@ -161,22 +188,22 @@ def remove_repeats(
     """Remove every word that lies in ``window`` consecutive words which also start earlier in the corpus.
 
     Earlier means in a document of smaller id, or further to the front of the
-    same one.  Returns the rows of ``docs`` with the struct ``cut_col``, which
-    replaces a column of that name: ``n_words``, ``n_removed`` and ``text``, the
-    kept words with one space between them or, with ``keep_space``, with their
-    own white space.  A null text has no words.  A null id counts as smaller
+    same one.  Returns the rows of ``docs``; in place of the text, and of any
+    column named ``cut_col``, they have the struct ``cut_col``: ``n_words``,
+    ``n_removed`` and ``text``, the kept words with one space between them or,
+    with ``keep_space``, with their own white space.  A null text has no words.  A null id counts as smaller
     than any other; rows of equal id are versions of one document, and neither
     comes earlier.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     place = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    ranges = _known_ranges(docs.select(place.alias("place"), F.xxhash64(text).alias("text_hash"), text.alias("text")), window)
+    ranges = _known_ranges(docs.select(place.alias("place"), F.hash(text).alias("version"), text.alias("text")), window)
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, known in batches:
             rows = []
-            for own, found in zip(texts, known):
+            for own, found in zip(map(unpacked, texts), known):
                 words, removed = covered_words(own, [(r["start"], r["count"]) for r in found] if found is not None else [], window)
                 if keep_space:
                     kept = without_words(own, removed) if removed.any() else own
@@ -185,8 +212,8 @@ def remove_repeats(
                 rows.append((len(words), int(removed.sum()), kept))
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    names = [c for c in docs.columns if c != cut_col]
-    keyed = docs.select(*names, place.alias("_place"), F.xxhash64(text).alias("_text_hash"))
-    found = ranges.select(F.col("place").alias("_place"), F.col("text_hash").alias("_text_hash"), F.col("ranges").alias("_ranges"))
-    joined = keyed.join(found, ["_place", "_text_hash"], "left")
-    return joined.select(*names, cut.asNondeterministic()(text, "_ranges").alias(cut_col))
+    names = [c for c in docs.columns if c not in (cut_col, text_col)]
+    keyed = docs.select(*names, packed(text).alias("_text"), place.alias("_place"), F.hash(text).alias("_version"))
+    found = ranges.select(F.col("place").alias("_place"), F.col("version").alias("_version"), F.col("ranges").alias("_ranges"))
+    joined = keyed.join(found, ["_place", "_version"], "left")
+    return joined.select(*names, cut.asNondeterministic()("_text", "_ranges").alias(cut_col))
