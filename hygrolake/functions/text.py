@@ -15,9 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_TIMESTAMP_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(Z|([+-])(\d{2}):(\d{2}))?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(Z|([+-])(\d{2}):(\d{2}))?\z"
 )
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c) -> Column:
@@ -35,7 +35,7 @@ def parse_iso_utc(c) -> Column:
     shape_ok = F.coalesce(text.rlike(ISO_TIMESTAMP_PATTERN), F.lit(False))
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
     n = F.length(text)
     has_z = text.endswith("Z")
@@ -45,9 +45,9 @@ def parse_iso_utc(c) -> Column:
     # Characters after the seconds and before the zone: "" or ".f" to ".ffffff".
     fraction = F.substring(text, 21, 6)
     fraction = F.when(n - zone_len > 19, F.substring(fraction, 1, n - zone_len - 20)).otherwise(F.lit(""))
-    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.rpad(fraction, 6, "0")).cast("decimal(8,6)")
-    off_h = F.substring(text, -5, 2).cast("int")
-    off_m = F.substring(text, -2, 2).cast("int")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.rpad(fraction, 6, "0")).try_cast("decimal(8,6)")
+    off_h = F.substring(text, -5, 2).try_cast("int")
+    off_m = F.substring(text, -2, 2).try_cast("int")
     offset_minutes = F.when(has_offset, (off_h * 60 + off_m) * F.when(sign == "-", -1).otherwise(1)).otherwise(0)
     offset_ok = ~has_offset | ((off_h <= 23) & (off_m <= 59))
     ok = shape_ok & (part(18, 2) <= 59) & (part(1, 4) >= 1) & offset_ok

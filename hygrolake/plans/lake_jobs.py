@@ -103,9 +103,12 @@ def rebuild_months(
     parsed = lake.parsed_lines(typed)
     if quarantine_path:
         bad = parsed.where(F.col("timestamp").isNull()).drop("timestamp")
-        bad.write.mode("append").parquet(quarantine_path)
+        # By month, so that a second rebuild replaces what the first one put aside.
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(quarantine_path)
     kept = lake.dedup_readings(parsed)
     silver.write_silver(kept.select(*lake.SILVER_COLUMNS), silver_root)
+    valid = parsed.where(F.col("timestamp").isNotNull()).select("year", "month").distinct()
+    silver.clear_months(months.select("year", "month").distinct().join(valid, ["year", "month"], "left_anti"), silver_root)
     return silver.months_filter(silver.read_silver(spark, silver_root), months)
 
 
@@ -129,21 +132,13 @@ def refresh_silver(
     new_files = lake.discover_bronze_files(listing, cursor or "")
     newest = new_files.agg(F.max("key")).first()[0]
     if newest is None:
-        return silver.read_silver(spark, silver_root).limit(0) if _exists(spark, silver_root) else _empty_silver(spark)
+        return _empty_silver(spark)
     months = reliable_checkpoint(lake.affected_partitions(new_files))
     rebuilt = rebuild_months(spark, lines, months, silver_root, quarantine_path)
     state.save_state(state.with_cursor(spark, current_state, state.SILVER_JOB, newest, now), state_path)
     return rebuilt
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _empty_silver(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], silver.SILVER_SCHEMA).select(*lake.SILVER_COLUMNS)
 

@@ -15,8 +15,9 @@ from hygrolake import session
 from hygrolake.functions.clock import ntz
 from hygrolake.operators import alerts, quality, ranking, serving, staging, streaks, summaries
 from hygrolake.plans import reports
-from hygrolake.sources import tables, upsert
 from hygrolake.session import reliable_checkpoint
+from hygrolake.sources import tables, upsert
+from hygrolake.sources.stored import read_if_exists
 
 MART_NAMES = ["daily_summary", "monthly_summary", "hourly_profile", "extreme_days", "humidity_streaks"]
 
@@ -125,8 +126,10 @@ def upsert_daily(spark: SparkSession, raw: DataFrame, since, daily_path: str) ->
     )
     touched = summaries.touched_days(stg_all, since)
     stg = staging.stg_readings(raw)
-    fresh = summaries.daily_summary(
-        stg.withColumn("day", F.to_date("read_at_local")).join(touched, ["sensor_id", "day"], "left_semi").drop("day")
+    fresh = reliable_checkpoint(
+        summaries.daily_summary(
+            stg.withColumn("day", F.to_date("read_at_local")).join(touched, ["sensor_id", "day"], "left_semi").drop("day")
+        )
     )
     upsert.upsert_partitions(spark, with_daily_partition(fresh), daily_path, ["sensor_id", "day"], DAILY_PARTITION)
     return fresh
@@ -137,9 +140,16 @@ def replay_alert_outbox(spark: SparkSession, raw: DataFrame, outbox_path: str) -
     bound = alerts.largest_group(raw.where(F.col("timestamp").isNotNull()).select("sensor_id"))
     found = alerts.cooldown_alerts(alerts.threshold_breaches(raw), group_bound=bound)
     out = alerts.outbox_rows(found)
-    path = outbox_path.rstrip("/")
-    out.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_messages(spark, out, outbox_path)
+
+
+def append_messages(spark: SparkSession, messages: DataFrame, outbox_path: str) -> DataFrame:
+    """Append the messages whose alert the outbox does not hold yet; returns the whole outbox."""
+    stored = read_if_exists(spark, outbox_path)
+    if stored is not None:
+        messages = reliable_checkpoint(messages.join(stored, ["sensor_id", "alert_at"], "left_anti").select(*stored.columns))
+    messages.write.mode("append").parquet(outbox_path)
+    return spark.read.parquet(outbox_path)
 
 
 PANEL_COLUMNS = ["panel", "sensor_id", "time", "series", "value", "label"]
@@ -253,9 +263,9 @@ def incremental_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataF
     # The stored table as it stood at UPSERT_SINCE: built from the rows received until then.
     before = raw.where(F.col("received_at") <= ntz(reports.UPSERT_SINCE))
     upsert.write_partitioned(
-        with_daily_partition(summaries.daily_summary(staging.stg_readings(before))), daily_path, DAILY_PARTITION
+        with_daily_partition(summaries.daily_summary(staging.stg_readings(before))), daily_path, DAILY_PARTITION, ["sensor_id", "day"]
     )
-    fresh = reliable_checkpoint(upsert_daily(spark, raw, reports.UPSERT_SINCE, daily_path))
+    fresh = upsert_daily(spark, raw, reports.UPSERT_SINCE, daily_path)
     touched = fresh.select("sensor_id", "day")
     return read_daily_table(spark, daily_path).join(touched, ["sensor_id", "day"], "left_semi")
 
@@ -272,3 +282,9 @@ def refresh_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_dashboard(tables.readings(spark, tables_dir), reports.AS_OF, reports.RANGE_START, reports.RANGE_END)
 
 
+
+
+def alert_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append one message per alert to a new outbox table; returns what it holds."""
+    out = session.new_run_dir(spark, "outbox")
+    return append_messages(spark, reports.alert_messages(spark, tables_dir), f"{out}/alert_messages")

@@ -11,7 +11,6 @@ temporary directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,10 +58,7 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one job run (never reused, never cleaned)."""
     root = work_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

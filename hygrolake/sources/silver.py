@@ -41,6 +41,14 @@ def write_silver(df: DataFrame, root: str, max_records: int = 5_000_000) -> None
     )
 
 
+def clear_months(months: DataFrame, root: str) -> None:
+    """Replace the listed (year, month) partitions with empty ones; a dynamic overwrite leaves months without new rows alone."""
+    spark = months.sparkSession
+    stored = T.StructType([f for f in SILVER_SCHEMA.fields if f.name not in ("year", "month")])
+    for row in months.collect():
+        spark.createDataFrame([], stored).write.mode("overwrite").parquet(f"{root}/year={row.year}/month={row.month}")
+
+
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
     """The silver table with year and month kept as zero-padded text."""
     return spark.read.schema(SILVER_SCHEMA).parquet(root).select(*SILVER_COLUMNS)

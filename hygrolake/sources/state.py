@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrolake.sources.stored import read_if_exists
 from hygrolake.sources.tables import JOB_STATE_SCHEMA
 
 EXPORT_JOB = "export_readings"
@@ -39,15 +40,14 @@ def with_cursor(spark: SparkSession, state: DataFrame, job: str, value: str, sav
 
 
 def load_state(spark: SparkSession, path: str, seed: DataFrame | None = None) -> DataFrame:
-    """The state table stored at ``path``, else ``seed``, else an empty table."""
-    try:
-        return spark.read.schema(JOB_STATE_SCHEMA).parquet(path)
-    except Exception:
-        if seed is not None:
-            return seed
-        return spark.createDataFrame([], JOB_STATE_SCHEMA)
+    """The newest row of each job in the table at ``path``, else ``seed``, else an empty table."""
+    stored = read_if_exists(spark, path, JOB_STATE_SCHEMA)
+    if stored is None:
+        return seed if seed is not None else spark.createDataFrame([], JOB_STATE_SCHEMA)
+    newest = F.max(F.struct("saved_at", "cursor_value")).alias("newest")
+    return stored.groupBy("job").agg(newest).select("job", "newest.cursor_value", "newest.saved_at")
 
 
 def save_state(state: DataFrame, path: str) -> None:
-    """Write the state table (a handful of rows) as one file, replacing the previous version."""
-    state.coalesce(1).write.mode("overwrite").parquet(path)
+    """Add the state table (a handful of rows) as one file; older rows stay, so a crash never loses a cursor."""
+    state.coalesce(1).write.mode("append").parquet(path)

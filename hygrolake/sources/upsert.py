@@ -13,18 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake.session import reliable_checkpoint
-
-
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+from hygrolake.sources.stored import read_if_exists
 
 
 def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
     """Merge ``updates`` (which carry ``partition_col``) into the table at ``path`` by ``keys``."""
-    stored = _read_existing(spark, path)
+    stored = read_if_exists(spark, path)
     if stored is not None:
         touched = updates.select(partition_col).distinct()
         kept = stored.join(touched, [partition_col], "left_semi").join(updates.select(*keys), keys, "left_anti")
@@ -33,7 +27,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
         merged = updates
     merged = reliable_checkpoint(merged)
     (
-        merged.repartition(partition_col)
+        merged.repartitionByRange(partition_col, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -41,6 +35,6 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the whole table at ``path`` with ``df``, one folder per ``partition_col`` value."""
-    df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+def write_partitioned(df: DataFrame, path: str, partition_col: str, keys: list[str]) -> None:
+    """Replace the whole table at ``path`` with ``df``, one folder per ``partition_col`` value; ``keys`` spread a large one over tasks."""
+    df.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hygrolake.operators import lake
 from hygrolake.session import reliable_checkpoint
+from hygrolake.sources.stored import read_if_exists
 
 MERGED_SCHEMA = T.StructType(
     [
@@ -37,18 +38,21 @@ MERGED_COLUMNS = lake.SILVER_COLUMNS + ["file_key", "line_no"]
 
 
 def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_root: str, quarantine_path: str | None) -> None:
-    """Merge one batch of bronze lines into silver (months rewritten, earliest file wins)."""
+    """Merge one batch of bronze lines into silver (months rewritten, earliest file wins).
+
+    Unparseable lines replace whatever ``quarantine_path`` held, so that a repeated batch adds nothing.
+    """
     typed = lake.typed_lines(lines)
     parsed = lake.parsed_lines(typed)
     if quarantine_path:
-        parsed.where(F.col("timestamp").isNull()).drop("timestamp").write.mode("append").parquet(quarantine_path)
+        parsed.where(F.col("timestamp").isNull()).drop("timestamp").write.mode("overwrite").parquet(quarantine_path)
     batch = lake.dedup_readings(parsed).select(*MERGED_COLUMNS)
-    try:
-        stored = spark.read.schema(MERGED_SCHEMA).parquet(silver_root).select(*MERGED_COLUMNS)
-        stored = stored.join(batch.select("year", "month").distinct(), ["year", "month"], "left_semi")
-        combined = stored.unionByName(batch)
-    except Exception:
+    stored = read_if_exists(spark, silver_root, MERGED_SCHEMA)
+    if stored is None:
         combined = batch
+    else:
+        touched = batch.select("year", "month").distinct()
+        combined = stored.select(*MERGED_COLUMNS).join(touched, ["year", "month"], "left_semi").unionByName(batch)
     merged = lake.dedup_readings(combined).select(*MERGED_COLUMNS)
     # Materialize before replacing the months it was read from.
     merged = reliable_checkpoint(merged)
@@ -75,7 +79,8 @@ def stream_bronze_to_silver(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_into_silver(batch.sparkSession, batch, silver_root, quarantine_path)
+        quarantine = f"{quarantine_path}/batch_id={batch_id}" if quarantine_path else None
+        merge_into_silver(batch.sparkSession, batch, silver_root, quarantine)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
