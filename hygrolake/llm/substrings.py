@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from hygrolake.llm.batches import in_slices
-from hygrolake.session import reliable_checkpoint
+from hygrolake.session import new_run_dir, reliable_checkpoint
 
 WINDOW = 20  # words
 GRAM = 8  # words whose hash may become an anchor; fewer would often repeat by chance
@@ -134,6 +134,13 @@ def _window_rows(texts: DataFrame, unsettled: DataFrame, window: int) -> DataFra
     return joined.mapInPandas(windows, "place long, version int, anchor long, content long, start int")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows from a table in the shared work folder, which takes a third of a checkpoint's room."""
+    path = new_run_dir(rows.sparkSession, "passages") + "/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _later(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose content an earlier document has too, and the earliest document of each content."""
     first = reliable_checkpoint(rows.groupBy("anchor", "content").agg(F.min("place").alias("first")))
@@ -171,12 +178,12 @@ def _known_ranges(texts: DataFrame, window: int) -> DataFrame:
     """``ranges`` of windows that an earlier document has too, for each ``place`` and ``version`` with any."""
     runs = _runs(texts, window)
     shared = reliable_checkpoint(_anchors(texts, window).groupBy("anchor").count().where("count > 1").select("anchor"))
-    runs = reliable_checkpoint(runs.join(shared, "anchor"))
+    runs = _stored(runs.join(shared, "anchor"))
     whole, first = _later(runs)
     # Runs of different content under one anchor may still have windows in common.
     mixed = reliable_checkpoint(first.groupBy("anchor").count().where("count > 1").select("anchor"))
     earliest = runs.join(first, ["anchor", "content"]).where(F.col("place") == F.col("first")).drop("content", "first")
-    windows = reliable_checkpoint(_window_rows(texts, earliest.join(mixed, "anchor"), window))
+    windows = _stored(_window_rows(texts, earliest.join(mixed, "anchor"), window))
     single, _ = _later(windows)
     found = whole.select("place", "version", "start", "count").unionByName(single.select("place", "version", "start", F.lit(1).alias("count")))
     return reliable_checkpoint(found.groupBy("place", "version").agg(F.collect_set(F.struct("start", "count")).alias("ranges")))
