@@ -256,6 +256,8 @@ def cooldown_alerts(
     readings the breaches come from.
     """
     cooldown = int(cooldown_hours * MICROS_PER_HOUR)
+    if cooldown <= 0:
+        raise ValueError("cooldown_hours must be positive")
     largest = group_bound if group_bound is not None else largest_group(breaches)
     if largest <= max_group_rows:
         return _cooldown_scan(breaches, cooldown)

@@ -199,14 +199,14 @@ def humidity_streaks(
         F.col("peak").alias("peak_humidity"),
         F.col("rows").cast("long").alias("reading_count"),
     ).where(F.col("duration_minutes") >= min_minutes)
-    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_minutes").desc(), F.col("streak_start").asc())
+    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_minutes").desc(), "streak_start", "streak_end", "avg_humidity", "peak_humidity")
     ranked = streaks.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= limit)
     return ranked.select(*STREAK_COLUMNS)
 
 
 def longest_streaks(streaks: DataFrame, n: int = 20) -> DataFrame:
     """The n longest streaks per sensor by hours (ties to the earlier start)."""
-    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_hours").desc(), F.col("streak_start").asc())
+    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_hours").desc(), "streak_start", "streak_end", "avg_humidity", "peak_humidity")
     return (
         streaks.withColumn("rank", F.row_number().over(w).cast("long"))
         .where(F.col("rank") <= n)

@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from hygrolake.functions import format_iso_micros, format_number, parse_number
 from hygrolake.operators.lake import EXPORT_COLUMNS, MEASURES, path_month, path_year
 
+# Outer blanks, quotes, line breaks and empty text survive; a null is an empty field, empty text a quoted one.
+WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": '""', "nullValue": ""}
+READ_OPTIONS = {"escape": '"', "multiLine": True, "emptyValue": "", "nullValue": "\x00"}
 CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -50,8 +53,7 @@ def write_bronze(df: DataFrame, root: str, run_id: str, max_records: int = MAX_R
         .option("header", True)
         .option("compression", "gzip")
         .option("maxRecordsPerFile", max_records)
-        .option("emptyValue", "")
-        .option("nullValue", "")
+        .options(**WRITE_OPTIONS)
         .partitionBy("year", "month", "run")
         .csv(root)
     )
@@ -69,13 +71,14 @@ def read_bronze_files(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv.gz")
         .option("mode", "PERMISSIVE")
+        .options(**READ_OPTIONS)
         .csv(root)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
     return df.select(
         "sensor_id",
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
-        *[parse_number(m).alias(m) for m in MEASURES],
+        *[F.when(F.col(m).isin("Infinity", "-Infinity"), F.col(m).try_cast("double")).otherwise(parse_number(m)).alias(m) for m in MEASURES],
         path_year("_file").alias("year"),
         path_month("_file").alias("month"),
     )

@@ -29,10 +29,13 @@ def maintain_daily_summary(
     aggregates = summaries.daily_aggregates(staging.stg_readings(readings))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        monthly = batch.withColumn(PARTITION, F.date_format("day", "yyyy-MM"))
-        upsert.upsert_partitions(batch.sparkSession, monthly, table_path, ["sensor_id", "day"], PARTITION)
+        # Held while it is merged, so that the aggregation and its state are computed once.
+        monthly = batch.withColumn(PARTITION, F.date_format("day", "yyyy-MM")).persist()
+        try:
+            if not monthly.isEmpty():
+                upsert.upsert_partitions(batch.sparkSession, monthly, table_path, ["sensor_id", "day"], PARTITION)
+        finally:
+            monthly.unpersist()
 
     writer = (
         aggregates.writeStream.outputMode("update")

@@ -6,6 +6,8 @@ Inputs are made-up readings for one or two sensors.
 import datetime as dt
 import random
 
+import pytest
+
 from hygrolake.functions.clock import MICROS_PER_HOUR
 from hygrolake.operators import alerts
 from tests.alert_rules import cooldown_brute_force
@@ -113,3 +115,9 @@ def test_messages(spark):
 
 def test_cooldown_units():
     assert alerts.COOLDOWN_HOURS * MICROS_PER_HOUR == 24 * 3_600_000_000
+
+
+def test_a_cooldown_must_last(spark):
+    breaches = spark.createDataFrame([("s", ts("2024-01-01 00:00:00"), 60.0)], "sensor_id string, timestamp timestamp_ntz, avg_humidity double")
+    with pytest.raises(ValueError):
+        alerts.cooldown_alerts(breaches, cooldown_hours=0)

@@ -165,3 +165,13 @@ def test_bronze_reader_takes_flat_month_folders(spark, scratch_dir):
         ("s", ts("2024-02-11 00:00:00"), None, "2024", "02"),
     ]
     assert rows[0][4] != rows[0][4] and rows[1][4] is None
+
+
+def test_bronze_files_give_back_every_text_and_number(spark, scratch_dir):
+    # Sensor ids made up to be hard to write as CSV.
+    ids = ["s", " s ", "", None, 'a"b', '"', "a,b", "line\nbreak", "back\\slash\\", "nan", "#1"]
+    numbers = [1.5, None, float("inf"), float("-inf"), 1e25, -0.1]
+    rows = [(name, ts(f"2024-01-01 00:{i:02d}:00"), numbers[i % 6], 2.0, numbers[-1 - i % 6]) for i, name in enumerate(ids)]
+    bronze.write_bronze(lake.assign_partitions(readings(spark, rows)), f"{scratch_dir}/raw", "20240102_000000")
+    back = bronze.read_bronze_files(spark, f"{scratch_dir}/raw").orderBy("timestamp").collect()
+    assert [tuple(r)[:5] for r in back] == rows
