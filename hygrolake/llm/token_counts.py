@@ -6,13 +6,18 @@ that overlap, each with the offsets of its tokens.  Two chunks are spliced
 where both have a token ending at the same white space and agree on every token
 from there to the end of a stretch of text; if no such place exists, the
 overlap is doubled and the chunk encoded again.
+
+Texts of at most one chunk need no splicing.  Their words recur, so the library
+encodes only the words that it has not met lately.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +27,41 @@ CHUNK = 16_384  # characters
 OVERLAP = 256
 PROVEN = 4  # equal tokens on which a splice must rest
 WHITE = " \n\t\r"
+WORD = re.compile(f"[^{WHITE}]+")
+HELD_CHARACTERS = 5_000_000  # of remembered words, per worker process
+
+
+class WordCounts(dict):
+    """Number of tokens of each word met lately."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.held = tokenizer, 0
+        size = lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+        if size("a  b\n") != size("a") + size("b"):
+            raise ValueError("white space has tokens of its own in this vocabulary")
+
+    def count(self, text: str) -> int:
+        """Number of tokens of a text; its new words are encoded together."""
+        if self.held > HELD_CHARACTERS:
+            self.clear()
+            self.held = 0
+        words = WORD.findall(text)
+        if new := list({word for word in words if word not in self}):
+            joined = " ".join(new)
+            begins = [begin for begin, _ in self.tokenizer.encode(joined, add_special_tokens=False).offsets]
+            bounds = np.cumsum([0, *(len(word) + 1 for word in new)])
+            self.update(zip(new, np.diff(np.searchsorted(begins, bounds)).tolist()))
+            self.held += len(joined)
+        return sum(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> Tokenizer:
+def load(path: str) -> WordCounts:
     """The vocabulary at ``path``, without truncation or padding, read once per worker process."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return WordCounts(tokenizer)
 
 
 def _splice(text: str, left: list, right: list, start: int) -> tuple[int, int] | None:
@@ -52,13 +83,13 @@ def _splice(text: str, left: list, right: list, start: int) -> tuple[int, int] |
     return None
 
 
-def count_tokens(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
+def count_tokens(words: WordCounts, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """Number of tokens of the whole text, as the library counts them when it gets it whole."""
     if len(text) <= chunk:
-        return len(tokenizer.encode(text, add_special_tokens=False))
+        return words.count(text)
 
     def encoded(start: int, end: int) -> list:
-        found = tokenizer.encode(text[start:end], add_special_tokens=False)
+        found = words.tokenizer.encode(text[start:end], add_special_tokens=False)
         return [(i, a + start, b + start) for i, (a, b) in zip(found.ids, found.offsets)]
 
     end = chunk
@@ -90,17 +121,17 @@ def count_documents(
     Returns one row per input row: ``doc_id``, ``n_bytes`` (UTF-8),
     ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).  A null text
     counts as empty.  ``vocabulary`` is the path of a ``tokenizers`` file that
-    every executor can read; no begin, end or padding tokens are counted.
+    every executor can read and that has no tokens for white space; no begin, end or padding tokens are counted.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load(vocabulary)
+        words = load(vocabulary)
         for batch in batches:
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"].array,
                     "n_bytes": batch["n_bytes"].array,
-                    "n_tokens": [count_tokens(tokenizer, text, chunk) for text in batch["text"]],
+                    "n_tokens": [count_tokens(words, text, chunk) for text in batch["text"]],
                 }
             )
 

@@ -14,6 +14,7 @@ from hygrolake.llm import (
 
 DOCS = "doc_id long, text string, lang string, source string, cut string"
 PIECES = ["the ", "tree ", "a ", "house\n", "été ", "  ", "x1 ", "!! ", "<|endoftext|>", "漢字 ", "\t", "don't "]
+ODD_CHARACTERS = [*"aé1'sΣİ가 \n\r\t\x00\x1c\x85\xa0\u0301\u2028\u3000\u1100\u1161🙂", "<|endoftext|>", " 's", "  "]
 
 
 def vocabulary(name):
@@ -129,12 +130,18 @@ def test_chunked_encoding_equals_the_library(docs, rows, none):
 
 def test_spliced_counts_equal_the_library(docs, rows, none):
     path = vocabulary("word_bpe_49k.json")
-    library = token_counts.load(path)
+    words = token_counts.load(path)
+    library = words.tokenizer
     want = sorted(len(library.encode(text or "", add_special_tokens=False)) for _, text, *_ in rows)
     got = token_counts.count_documents(docs, vocabulary=path, limit=50, chunk=64).collect()
     assert sorted(r.n_tokens for r in got) == want
     assert all(r.over_limit == (r.n_tokens > 50) for r in got)
-    assert [token_counts.count_tokens(library, "a" * n, 50, 4) for n in (200, 51)] == [len(library.encode("a" * n, add_special_tokens=False)) for n in (200, 51)]
+    assert [token_counts.count_tokens(words, "a" * n, 50, 4) for n in (200, 51)] == [len(library.encode("a" * n, add_special_tokens=False)) for n in (200, 51)]
+    made = random.Random(6)
+    for text in ("".join(made.choices(ODD_CHARACTERS, k=made.randint(1, 400))) for _ in range(500)):
+        assert token_counts.count_tokens(words, text, 60, 8) == len(library.encode(text, add_special_tokens=False))
+    with pytest.raises(ValueError):
+        token_counts.load(vocabulary("byte_bpe_50k.json"))
     assert token_counts.count_documents(none, vocabulary=path, limit=50).count() == 0
 
 
