@@ -9,6 +9,7 @@ to shard.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator
 
@@ -63,13 +64,26 @@ class TopK:
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
         self.ids, self.queries, self.k = ids, queries, k
-        self.scores = np.full((len(ids), k), NO_SCORE)
-        self.found = np.zeros((len(ids), k), np.int64)
+        self._clear()
         sample = _scores(queries, queries[:SAMPLE])
         sample[ids[:, None] == ids[None, :SAMPLE]] = NO_SCORE
         # Any k other rows bound the k-th score from below.
         self.floor = np.sort(sample, axis=1)[:, -k] if sample.shape[1] >= k else np.full(len(ids), NO_SCORE)
 
+    def _clear(self) -> None:
+        self.scores = np.full((len(self.ids), self.k), NO_SCORE)
+        self.found = np.zeros((len(self.ids), self.k), np.int64)
+
+    def for_task(self) -> TopK:
+        """The same queries without any rows found.
+
+        The floor stays shared: what one task finds bounds the k-th score of
+        the whole table, so later tasks of the same process may start from it.
+        """
+        own = copy.copy(self)
+        own._clear()
+        return own
+
     def _offer(self, who: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         scores = _scores(self.queries[who], rows)
         scores[self.ids[who][:, None] == ids] = NO_SCORE
@@ -106,7 +120,7 @@ def _search_block(vectors: DataFrame, queries: list[TopK]) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = shared.value
+        found = [best.for_task() for best in shared.value]  # a worker process keeps the shared value between tasks
         for batch in batches:
             sizes = batch["vector"].map(len).to_numpy()
             for best in found:

@@ -211,6 +211,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest.top_k(quantized.where("false"), quantized.where("false"), k=5).count() == 0
 
 
+def test_nearest_vectors_do_not_depend_on_the_number_of_tasks(spark):
+    made = np.random.default_rng(4)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made.integers(-99, 99, (640, 4)))], "vec_id long, vector array<long>")
+    found = lambda parts: sorted(map(tuple, nearest.top_k(rows.repartition(parts), rows.where("vec_id < 20"), k=5).collect()))
+    assert found(8 * spark.sparkContext.defaultParallelism) == found(1)
+
+
 def test_sketches_estimate_overlap(spark, none):
     words = [f"w{i}" for i in range(4000)]
     pairs = spark.createDataFrame([(" ".join(words[:3000]), " ".join(words[1000:])), (None, ""), ("a b", "a b"), ("a", "b")], "a string, b string")
