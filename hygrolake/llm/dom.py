@@ -10,6 +10,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEAD_PARTS = frozenset("base link meta noframes noscript script style template title".split())
 # Elements that a new one of the listed kinds ends, up to the nearest of the elements that hold them.
 ENDED_BY = {
     "p": (BLOCKS, BLOCKS - {"p"} | {"button"}),
@@ -47,6 +48,8 @@ class _Builder(HTMLParser):
         self.root = self.open = Node("html", [], None)
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if self.open.tag == "head" and tag not in HEAD_PARTS:
+            self._end("head", ())  # its end tag may be left out
         if tag in ("html", "body") and self.open.parent is None:
             self.open.names += Node(tag, attributes, None).names
             return
@@ -63,6 +66,8 @@ class _Builder(HTMLParser):
             self._end(tag, ())
 
     def handle_data(self, data: str) -> None:
+        if self.open.tag == "head" and data.strip():
+            self._end("head", ())
         self.open.parts.append(data)
 
     def _end(self, tag: str, holders) -> None:

@@ -9,7 +9,7 @@ import pytest
 import tokenizers
 
 from hygrolake.llm import (
-    byte_bpe, chunk_reuse, components, language, main_text, nearest, neighbours, packing, sharding, simhash, sketches, substrings, token_counts,
+    byte_bpe, chunk_reuse, components, dom, language, main_text, nearest, neighbours, packing, sharding, simhash, sketches, substrings, token_counts,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, cut string"
@@ -115,6 +115,12 @@ def test_main_text_of_an_unseen_page(spark):
     assert texts == {1: "A title & more\n\nFirst bold line.\n\nSecond one, longer than the first.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "text", "<p>"])
+def test_pages_may_leave_out_the_end_of_the_head(start):
+    page = f"<!doctype html><html><head><meta charset=utf-8><title>t</title><style>p{{}}</style>\n<script>1</script>{start}<p>First.<div>Second.</div>"
+    assert dom.text_blocks(dom.parse(page), lambda node: True) == [*(["text"] if start == "text" else []), "First.", "Second."]
+
+
 def test_chunked_encoding_equals_the_library(docs, rows, none):
     path = vocabulary("byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
