@@ -188,6 +188,22 @@ def near_links(prints: DataFrame, *, distance: int, crowded: int = CROWDED) -> D
     return pairs if links is None else pairs.unionByName(links)
 
 
+def _grouped(docs: DataFrame, *, shingle: int, distance: int, id_col: str, text_col: str, crowded: int = CROWDED) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``bits``, ``root`` and ``component_id`` of every row.
+
+    ``root`` is a fingerprint of the group and never null, so it tells groups
+    apart that have no id.
+    """
+    rows = reliable_checkpoint(fingerprint_documents(docs, shingle=shingle, id_col=id_col, text_col=text_col))
+    prints = reliable_checkpoint(rows.groupBy("bits").agg(F.min("doc_id").alias("first")))
+    roots = connected_components(near_links(prints.select("bits"), distance=distance, crowded=crowded))
+    linked = reliable_checkpoint(
+        prints.join(roots, prints.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    )
+    groups = reliable_checkpoint(linked.groupBy("root").agg(F.min("first").alias("component_id")))
+    return rows.join(linked.join(groups, "root").select("bits", "root", "component_id"), "bits")
+
+
 def near_duplicates(
     docs: DataFrame, *, shingle: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text", crowded: int = CROWDED
 ) -> DataFrame:
@@ -200,28 +216,25 @@ def near_duplicates(
     and never name a group that has another id.  Null and empty texts have
     fingerprint zero and are linked like any other.
     """
-    rows = reliable_checkpoint(fingerprint_documents(docs, shingle=shingle, id_col=id_col, text_col=text_col))
-    prints = reliable_checkpoint(rows.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    roots = connected_components(near_links(prints.select("bits"), distance=distance, crowded=crowded))
-    linked = reliable_checkpoint(
-        prints.join(roots, prints.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
-    )
-    groups = reliable_checkpoint(linked.groupBy("root").agg(F.min("first").alias("component_id")))
-    named = linked.join(groups, "root").select("bits", "component_id")
-    return rows.join(named, "bits").select("doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    rows = _grouped(docs, shingle=shingle, distance=distance, id_col=id_col, text_col=text_col, crowded=crowded)
+    return rows.select("doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, *, shingle: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group: that of the smallest id, then the smallest text hash.
 
-    Rows equal in id and text are one document.  All columns stay.
+    Rows equal in id and text are one document, and groups of the same
+    ``component_id`` are one group.  All columns stay.
     """
-    found = reliable_checkpoint(near_duplicates(docs, shingle=shingle, distance=distance, id_col=id_col, text_col=text_col))
-    sizes = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"), F.count("*").alias("size"))
+    rows = _grouped(docs, shingle=shingle, distance=distance, id_col=id_col, text_col=text_col)
+    # Groups without any id have only their root to tell them apart.
+    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("root")).alias("root"))
+    found = reliable_checkpoint(rows.select("doc_id", "text_hash", group.alias("group")))
+    sizes = found.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"), F.count("*").alias("size"))
     # Only groups of several documents lose any, so only their losers are looked up.
     winners = reliable_checkpoint(sizes.where("size > 1"))
     losers = (
-        found.join(winners, found.component_id.eqNullSafe(winners.component_id))
+        found.join(winners, "group")
         .where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("kept")))
         .select(F.col("doc_id").alias("_lost_id"), F.col("text_hash").alias("_lost_hash"))
         .distinct()

@@ -106,6 +106,13 @@ def test_near_duplicates_of_odd_rows(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_different_texts_without_ids_are_all_kept(spark):
+    texts = [hashlib.sha256(bytes([i])).hexdigest() for i in range(6)]  # one invented word each
+    rows = [(None, text) for text in [*texts, texts[0]]] + [(1, "a text with an id")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([*texts, "a text with an id"])
+
+
 def test_main_text_of_an_unseen_page(spark):
     page = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a> <a href=/b>News</a></nav>
     <div class="cookie-notice">We use cookies.</div><main><article><h1>A  title &amp; more</h1><p>First <b>bold</b> line.<p>Second&nbsp;one, longer than the first.
