@@ -3,8 +3,7 @@
 Each batch of rows that a task reads is a shard.  Median splits sort it into
 boxes; the best score that a box can offer a query bounds the search.  Queries
 open their boxes best first and stop when none is left that could beat the k-th
-score they have.  That score starts from a sample and is handed on from shard
-to shard.
+score they have.  That score is handed on from shard to shard.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from hygrolake.session import reliable_checkpoint
 
 QUERIES_AT_ONCE = 16_384  # the bound on the queries sent to all tasks together
-SAMPLE = 1_024
 LEAF_ROWS = 256
 LARGEST = 2**26  # larger components count as this, so that scores fit 64 bits
 NO_SCORE = -(2**62)
@@ -65,10 +63,7 @@ class TopK:
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
         self.ids, self.queries, self.k = ids, queries, k
         self._clear()
-        sample = _scores(queries, queries[:SAMPLE])
-        sample[ids[:, None] == ids[None, :SAMPLE]] = NO_SCORE
-        # Any k other rows bound the k-th score from below.
-        self.floor = np.sort(sample, axis=1)[:, -k] if sample.shape[1] >= k else np.full(len(ids), NO_SCORE)
+        self.floor = np.full(len(ids), NO_SCORE)  # no k-th score is below this
 
     def _clear(self) -> None:
         self.scores = np.full((len(self.ids), self.k), NO_SCORE)

@@ -231,6 +231,13 @@ def test_nearest_vectors_do_not_depend_on_the_number_of_tasks(spark):
     assert found(8 * spark.sparkContext.defaultParallelism) == found(1)
 
 
+def test_nearest_vectors_of_queries_outside_the_table(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, vector array<long>")
+    asked = spark.createDataFrame([(100 + i, [1000, i]) for i in range(9)], "vec_id long, vector array<long>")
+    got = nearest.top_k(rows, asked, k=3).collect()
+    assert sorted(map(tuple, got)) == [(100 + i, rank, 9 - rank, 1000 * (9 - rank) + i) for i in range(9) for rank in (1, 2, 3)]
+
+
 def test_sketches_estimate_overlap(spark, none):
     words = [f"w{i}" for i in range(4000)]
     pairs = spark.createDataFrame([(" ".join(words[:3000]), " ".join(words[1000:])), (None, ""), ("a b", "a b"), ("a", "b")], "a string, b string")
