@@ -2,8 +2,9 @@
 
 Bronze files are gzipped CSV under ``.../year=YYYY/month=MM/...``.  Their lines
 are handled as a DataFrame of (file_key, line_no, sensor_id and four text
-fields); see :mod:`hygrolake.sources.bronze` for reading real files into that
-shape.  Silver keeps, per month of the path, one row per sensor and UTC time:
+fields), as the table ``bronze_lines`` stores them.  The reader of the files in
+:mod:`hygrolake.sources.bronze` gives neither file_key nor line_no, so silver
+cannot be built from its rows.  Silver keeps, per month of the path, one row per sensor and UTC time:
 the line of the earliest file key, then the earliest line.
 """
 
