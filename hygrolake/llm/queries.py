@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.llm import chunk_reuse, language, main_text, nearest, neighbours, packing, sharding, simhash, sketches, substrings, token_counts
+from hygrolake.llm import byte_repeats, chunk_reuse, divergence, language, main_text, nearest, neighbours, packing, sharding, simhash, sketches, substrings, token_counts
 from hygrolake.sources.tables import table_path
 
 SHARD_BYTES = 64 * 2**20
@@ -115,3 +115,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by integer inner product."""
     vectors = nearest.quantize(_table(spark, tables_dir, "embeddings"), scale=256)
     return nearest.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur elsewhere too, as counts and a digest."""
+    kept = byte_repeats.remove_repeated_bytes(_table(spark, tables_dir, "documents"), length=400)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its most typical words."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"), min_docs=30, top=50)
