@@ -10,6 +10,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HEAD_PARTS = frozenset("base link meta noframes noscript script style template title".split())
 # Elements that a new one of the listed kinds ends, up to the nearest of the elements that hold them.
 ENDED_BY = {
@@ -27,11 +28,11 @@ ENDED_BY = {
 class Node:
     """An element; ``parts`` holds its text and child elements in order."""
 
-    __slots__ = ("tag", "names", "labelled", "parent", "parts", "number")
+    __slots__ = ("tag", "names", "labelled", "parent", "parts", "number", "holds_blocks")
 
     def __init__(self, tag: str, attributes: list, parent: Node | None):
         self.tag, self.parent, self.parts, self.number = tag, parent, [], 0
-        self.names, self.labelled = "", False
+        self.names, self.labelled, self.holds_blocks = "", False, False
         for name, value in attributes:
             if name in ("class", "id", "role", "itemprop"):
                 self.names += f" {value or ''}"

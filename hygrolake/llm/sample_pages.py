@@ -12,6 +12,8 @@ import string
 
 ARTICLE_NAMES = "article post entry-content story-body main-content post-body article-text content".split()
 WRAPPER_NAMES = "main content wrapper page container site-content layout".split()
+MISLEADING_NAMES = "header-fixed nav-open sidebar-left footer-sticky menu-closed banner-free".split()
+TEXT_NAMES = "lead intro share-price ad-free comment-policy first".split()
 JUNK_NAMES = {
     "header": "header site-header masthead top-bar branding".split(),
     "nav": "nav menu navbar breadcrumb main-menu".split(),
@@ -38,6 +40,14 @@ class PageWriter:
     def sentences(self, low: int, high: int) -> str:
         return " ".join(self.words(1, 18).capitalize() + self.random.choice("....!?") for _ in range(self.random.randint(low, high)))
 
+    def prose(self, low: int, high: int) -> str:
+        """Sentences, some with links or emphasis inside."""
+        parts = [self.sentences(1, 1) for _ in range(self.random.randint(low, high))]
+        if self.random.random() < 0.3:
+            inner = self.random.choice(['<a href="/x">{}</a>', "<em>{}</em>", "<strong>{}</strong>", '<span class="term">{}</span>'])
+            parts.insert(self.random.randint(0, len(parts)), f"{self.words(1, 4)} {inner.format(self.words(1, 6))} {self.words(1, 4)}.")
+        return " ".join(parts)
+
     def links(self) -> str:
         items = [f'<a href="/{i}">{self.words(1, 3)}</a>' for i in range(self.random.randint(2, 9))]
         return "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>" if self.random.random() < 0.7 else " ".join(items)
@@ -65,12 +75,15 @@ class PageWriter:
     def article(self) -> str:
         r, keep = self.random, " data-keep"
         parts = [f"<h{r.choice('112')}{keep}>{self.words(1, 12)}</h1>"] if r.random() < 0.85 else []
+        if parts and r.random() < 0.2:
+            parts = [f"<header{keep}>{parts[0]}" + r.choice(["", f"<p{keep}>{self.words(2, 6)}</p>"]) + "</header>"]
         for _ in range(r.choice([0, 1, 1, 2, 3, 5, 8, 13, 30]) if parts else r.randint(1, 12)):
             kind = r.random()
             if kind < 0.12:
                 parts.append(f"<p{keep}><b{keep}>{self.sentences(1, 2)}<br>")
             elif kind < 0.82:
-                parts.append(f"<p{keep}>{self.sentences(1, 7)}" + r.choice(["</p>", "</p>", ""]))
+                names = f' class="{r.choice(TEXT_NAMES)}"' if r.random() < 0.15 else ""
+                parts.append(f"<p{names}{keep}>{self.prose(1, 7)}" + r.choice(["</p>", "</p>", ""]))
             elif kind < 0.86:
                 parts.append(f"<h2{keep}>{self.words(1, 7)}</h2>")
             elif kind < 0.90:
@@ -91,6 +104,6 @@ class PageWriter:
         middle = [self.article(), *after[: r.randint(0, len(after))]]
         for _ in range(r.choice([0, 0, 1, 2])):
             tag = r.choice(["div", "div", "main", "section"])
-            middle = [f'<{tag} class="{r.choice(WRAPPER_NAMES)}" data-keep>' + "".join(middle) + f"</{tag}>"]
+            middle = [f'<{tag} class="{r.choice(WRAPPER_NAMES if r.random() < 0.8 else MISLEADING_NAMES)}" data-keep>' + "".join(middle) + f"</{tag}>"]
         rest = after[len(after) // 2 :] if len(middle) == 1 else [self.junk("footer")]
         return f"<html><head><title>{self.words(1, 9)}</title></head><body>{''.join(before + middle + rest)}</body></html>"
