@@ -21,18 +21,21 @@ from hygrolake.session import reliable_checkpoint
 
 QUERIES_AT_ONCE = 16_384  # the bound on the queries sent to all tasks together
 LEAF_ROWS = 256
-LARGEST = 2**26  # larger components count as this, so that scores fit 64 bits
-NO_SCORE = -(2**62)
+LARGEST = 2**62  # components and scores must stay below this
+NO_SCORE = -LARGEST
 
 
 def quantize(vectors: DataFrame, *, scale: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector``: every component times ``scale``, rounded down.
 
-    Rows without id take no part, nor do vectors that are null or empty or hold a null, NaN or infinity.
+    Rows without id take no part, nor do vectors that are null or empty or hold
+    a null, NaN or infinity.  A component of 2**62 or more ends the job with an error.
     """
     finite = F.forall(vector_col, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < math.inf), F.lit(False)))
     rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & finite)
-    whole = F.transform(vector_col, lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)))
+    too_large = F.raise_error(F.lit("a vector's component is too large for integer scores"))
+    scaled = F.transform(vector_col, lambda x: x.cast("double") * scale)
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < float(LARGEST), F.floor(x)).otherwise(too_large))
     return rows.select(F.col(id_col).cast("long").alias("vec_id"), whole.alias("vector"))
 
 
@@ -51,10 +54,11 @@ def leaves(rows: np.ndarray, size: int = LEAF_ROWS) -> list[np.ndarray]:
 
 
 def _scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; in floating point where every sum is exact there too."""
-    if np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1] < 2**53:
+    """Exact integer inner products; in floating point where every sum is exact there too, in unbounded integers where 64 bits might not do."""
+    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(rows).max(initial=0)) * rows.shape[1]
+    if largest < 2**53:
         return (queries.astype(float) @ rows.T.astype(float)).astype(np.int64)
-    return queries @ rows.T
+    return queries @ rows.T if largest < LARGEST else queries.astype(object) @ rows.T.astype(object)
 
 
 class TopK:
@@ -81,6 +85,10 @@ class TopK:
 
     def _offer(self, who: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         scores = _scores(self.queries[who], rows)
+        if scores.dtype == object:
+            if np.abs(scores).max(initial=0) >= LARGEST:
+                raise OverflowError("the inner product of two vectors does not fit 62 bits")
+            scores = scores.astype(np.int64)
         scores[self.ids[who][:, None] == ids] = NO_SCORE
         better = (scores >= self.floor[who][:, None]).any(1)
         who, scores = who[better], scores[better]
@@ -95,6 +103,7 @@ class TopK:
         boxes = leaves(rows)
         low, high = (np.array([edge(rows[b], axis=0) for b in boxes]) for edge in (np.min, np.max))
         bounds = _scores(np.maximum(self.queries, 0), high) + _scores(np.minimum(self.queries, 0), low)
+        bounds = np.clip(bounds, NO_SCORE, LARGEST).astype(np.int64)  # beyond lies no score
         order = np.argsort(-bounds, axis=1)
         active = np.arange(len(self.ids))
         for turn in range(len(boxes)):
