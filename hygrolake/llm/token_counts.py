@@ -5,7 +5,8 @@ would cost it memory in proportion.  Here such a document is encoded in chunks
 that overlap, each with the offsets of its tokens.  Two chunks are spliced
 where both have a token ending at the same white space and agree on every token
 from there to the end of a stretch of text; if no such place exists, the
-overlap is doubled and the chunk encoded again.
+overlap is doubled and the chunk encoded again.  A word longer than a chunk is
+encoded whole.
 
 Texts of at most one chunk need no splicing.  Their words recur, so the library
 encodes only the words that it has not met lately.
@@ -27,7 +28,7 @@ CHUNK = 16_384  # characters
 OVERLAP = 256
 PROVEN = 4  # equal tokens on which a splice must rest
 WHITE = " \n\t\r"
-WORD = re.compile(f"[^{WHITE}]+")
+WORD, NO_WORD = re.compile(f"[^{WHITE}]+"), re.compile(f"[{WHITE}]")
 HELD_CHARACTERS = 5_000_000  # of remembered words, per worker process
 
 
@@ -92,24 +93,23 @@ def count_tokens(words: WordCounts, text: str, chunk: int = CHUNK, overlap: int
         found = words.tokenizer.encode(text[start:end], add_special_tokens=False)
         return [(i, a + start, b + start) for i, (a, b) in zip(found.ids, found.offsets)]
 
-    end = chunk
-    left = encoded(0, end)
-    total = 0
+    begin, end, total = 0, chunk, 0
+    left = encoded(begin, end)
     while end < len(text):
-        wide = overlap
-        while True:
-            start, stop = max(0, end - wide), min(len(text), end + chunk)
+        stop, wide, at = min(len(text), end + chunk), overlap, None
+        while at is None and wide <= chunk:
+            start = max(begin, end - wide)
             right = encoded(start, stop)
-            if at := _splice(text, left, right, start):
-                break
-            if start == 0:  # nothing before this chunk is left to agree with: it holds the whole text so far
-                total, at = 0, (0, 0)
-                break
+            at = _splice(text, left, right, start)
             wide *= 2
-            if wide > chunk:  # the overlap outgrew what is held of the left part
-                left, total = encoded(0, end), 0
-        total += at[0]
-        left, end = right[at[1] :], stop
+        if at:
+            total, left, end = total + at[0], right[at[1] :], stop
+            begin = left[0][1]
+        else:
+            # A word longer than a chunk, or white space alone: go on behind it, at least twice as far.
+            white = NO_WORD.search(text, end)
+            end = min(len(text), (white.start() if white else len(text)) + max(chunk, end - begin))
+            left = encoded(begin, end)
     return total + len(left)
 
 
