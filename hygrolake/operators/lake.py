@@ -2,15 +2,17 @@
 
 Bronze files are gzipped CSV under ``.../year=YYYY/month=MM/...``.  Their lines
 are handled as a DataFrame of (file_key, line_no, sensor_id and four text
-fields), as the table ``bronze_lines`` stores them.  The reader of the files in
-:mod:`hygrolake.sources.bronze` gives neither file_key nor line_no, so silver
-cannot be built from its rows.  Silver keeps, per month of the path, one row per sensor and UTC time:
-the line of the earliest file key, then the earliest line.
+fields): :func:`hygrolake.sources.bronze.read_bronze_lines` reads them from the
+files, and the table ``bronze_lines`` stores them.  Silver keeps, per month of
+the path, one row per sensor and UTC time: the line of the earliest file key,
+then the earliest line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.functions import number_text_valid, parse_iso_utc, parse_number
@@ -27,10 +29,11 @@ def incremental_extract(raw: DataFrame, cursor) -> DataFrame:
     return raw.where(F.col("timestamp") > ntz(cursor)).select(*EXPORT_COLUMNS).orderBy("timestamp")
 
 
-def assign_partitions(raw: DataFrame) -> DataFrame:
-    """Add the four-digit year and zero-padded month of the naive UTC timestamp, as text."""
+def assign_partitions(raw: DataFrame, *more: str) -> DataFrame:
+    """The exported columns, ``more`` ones, and the four-digit year and zero-padded month of the naive UTC timestamp, as text."""
     return raw.select(
         *EXPORT_COLUMNS,
+        *more,
         F.date_format("timestamp", "yyyy").alias("year"),
         F.date_format("timestamp", "MM").alias("month"),
     )
@@ -59,8 +62,8 @@ def affected_partitions(files: DataFrame) -> DataFrame:
     return files.select(path_year("key").alias("year"), path_month("key").alias("month")).distinct()
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Data-file lines with year and month from the path, timestamp text and measures as doubles."""
+def typed_lines(lines: DataFrame, number: Callable[[str], Column] = parse_number) -> DataFrame:
+    """Data-file lines with year and month from the path, timestamp text and measures as doubles, read by ``number``."""
     return lines.where(is_data_key("file_key")).select(
         "file_key",
         "line_no",
@@ -68,17 +71,17 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         path_month("file_key").alias("month"),
         "sensor_id",
         F.col("timestamp").alias("timestamp_text"),
-        *[parse_number(m).alias(m) for m in MEASURES],
+        *[number(m).alias(m) for m in MEASURES],
     )
 
 
-def read_bronze_months(lines: DataFrame, months: DataFrame) -> DataFrame:
+def read_bronze_months(lines: DataFrame, months: DataFrame, number: Callable[[str], Column] = parse_number) -> DataFrame:
     """Typed lines of every data file under the given (year, month) partitions, old and new.
 
     ``months`` is one row per partition, at most one per calendar month of the
     lake's history, and is broadcast only when Spark measures it small.
     """
-    typed = typed_lines(lines)
+    typed = typed_lines(lines, number)
     return typed.join(months, ["year", "month"], "left_semi").select(*typed.columns)
 
 

@@ -13,11 +13,13 @@ bronze files are given as their listing (``bronze_objects``) and their lines
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake import session
+from hygrolake.functions import parse_number
 from hygrolake.functions.clock import ntz
 from hygrolake.operators import lake
 from hygrolake.sources import bronze, silver, state, tables
@@ -61,10 +63,10 @@ def export_incremental(
     upper = candidates.agg(F.max("timestamp")).first()[0]
     if upper is None:
         return lake.assign_partitions(raw.limit(0))
-    batch = lake.assign_partitions(candidates.where(F.col("timestamp") <= ntz(upper)))
+    batch = lake.assign_partitions(candidates.where(F.col("timestamp") <= ntz(upper)), "received_at")
     bronze.write_bronze(batch, bronze_root, _run_id(now))
     state.save_state(state.with_cursor(spark, current_state, state.EXPORT_JOB, _format_cursor(upper), now), state_path)
-    return batch
+    return batch.drop("received_at")
 
 
 def export_late(
@@ -92,23 +94,31 @@ def export_late(
 
 
 def rebuild_months(
-    spark: SparkSession, lines: DataFrame, months: DataFrame, silver_root: str, quarantine_path: str | None = None
+    spark: SparkSession,
+    lines: DataFrame,
+    months: DataFrame,
+    silver_root: str,
+    quarantine_path: str | None = None,
+    number: Callable[[str], Column] = parse_number,
 ) -> DataFrame:
     """Rebuild silver for the given (year, month) partitions from all of their bronze lines.
 
     Lines with invalid timestamp text go to the quarantine table; the rest are
-    deduplicated and replace exactly those months.  Returns the rebuilt rows.
+    deduplicated and replace exactly those months.  ``number`` reads the
+    measures' text.  Returns the rebuilt rows.
     """
-    typed = lake.read_bronze_months(lines, months)
+    typed = lake.read_bronze_months(lines, months, number)
     parsed = lake.parsed_lines(typed)
     if quarantine_path:
         bad = parsed.where(F.col("timestamp").isNull()).drop("timestamp")
         # By month, so that a second rebuild replaces what the first one put aside.
         bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(quarantine_path)
-    kept = lake.dedup_readings(parsed)
-    silver.write_silver(kept.select(*lake.SILVER_COLUMNS), silver_root)
-    valid = parsed.where(F.col("timestamp").isNotNull()).select("year", "month").distinct()
-    silver.clear_months(months.select("year", "month").distinct().join(valid, ["year", "month"], "left_anti"), silver_root)
+    # The write itself tells which months had valid lines, so that the lines need not be parsed again for it.
+    seen = Observation()
+    kept = lake.dedup_readings(parsed).select(*lake.SILVER_COLUMNS)
+    silver.write_silver(kept.observe(seen, F.collect_set(F.concat_ws("-", "year", "month")).alias("months")), silver_root)
+    empty = ~F.concat_ws("-", "year", "month").isin(seen.get["months"])
+    silver.clear_months(months.select("year", "month").distinct().where(empty), silver_root)
     return silver.months_filter(silver.read_silver(spark, silver_root), months)
 
 
@@ -139,10 +149,54 @@ def refresh_silver(
     return rebuilt
 
 
+def refresh_silver_from_files(
+    spark: SparkSession, bronze_root: str, silver_root: str, state_path: str, quarantine_path: str | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """:func:`refresh_silver` over the files that the export wrote, reading only the months that received new ones.
+
+    The cursors are those saved at ``state_path``.  Returns the rebuilt months' rows.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    current_state = state.load_state(spark, state_path)
+    cursor, _ = state.read_cursor(current_state, state.SILVER_JOB)
+    new_files = lake.discover_bronze_files(bronze.list_objects(spark, bronze_root), "")
+    # Keys begin with their month, so files are newer by their run, whichever month they belong to.
+    run = F.struct(F.regexp_extract("key", "/run=([^/]*)/", 1).alias("run"), "key")
+    new_files = new_files.withColumn("position", F.concat_ws("/", run["run"], run["key"])).where(F.col("position") > F.lit(cursor or ""))
+    newest = new_files.agg(F.max("position")).first()[0]
+    if newest is None:
+        return _empty_silver(spark)
+    months = reliable_checkpoint(lake.affected_partitions(new_files))
+    lines = bronze.read_bronze_lines(spark, bronze_root, [tuple(month) for month in months.collect()])
+    rebuilt = rebuild_months(spark, lines, months, silver_root, quarantine_path, bronze.exported_number)
+    state.save_state(state.with_cursor(spark, current_state, state.SILVER_JOB, newest, now), state_path)
+    return rebuilt
+
+
+def load_lake(spark: SparkSession, raw: DataFrame, lake_root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Bring the lake under ``lake_root`` up to date: export new readings, then build silver from the files alone.
+
+    On an empty lake this is the first load, with all readings timed after
+    1970-01-01.  Without new readings nothing is written.  Returns all of silver.
+    """
+    bronze_root, silver_root, state_path = f"{lake_root}/raw/readings", f"{lake_root}/silver/readings", f"{lake_root}/_state/job_state"
+    exported = export_incremental(spark, raw, state.load_state(spark, state_path), bronze_root, state_path, now)
+    known = state.load_state(spark, state_path)
+    if state.read_cursor(known, state.EXPORT_JOB)[0] is None:
+        return exported.select(*lake.SILVER_COLUMNS)  # nothing was ever exported
+    refresh_silver_from_files(spark, bronze_root, silver_root, state_path, f"{lake_root}/quarantine/bronze_lines", now)
+    return silver.read_silver(spark, silver_root)
+
+
 def _empty_silver(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], silver.SILVER_SCHEMA).select(*lake.SILVER_COLUMNS)
 
 
+def load_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    return load_lake(spark, tables.readings(spark, tables_dir), session.new_run_dir(spark, "lake"))
+
+
 def quarantine_parse_errors(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Append every bronze line with an unparseable field to the quarantine table."""
     errors = lake.bronze_parse_errors(lines)

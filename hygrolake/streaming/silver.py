@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hygrolake.operators import lake
 from hygrolake.session import reliable_checkpoint
+from hygrolake.sources.bronze import number_lines
 from hygrolake.sources.stored import read_if_exists
 
 MERGED_SCHEMA = T.StructType(
@@ -29,7 +30,7 @@ MERGED_SCHEMA = T.StructType(
         T.StructField("temperature_f", T.DoubleType()),
         T.StructField("humidity_percent", T.DoubleType()),
         T.StructField("file_key", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line_no", T.LongType()),
         T.StructField("year", T.StringType()),
         T.StructField("month", T.StringType()),
     ]
@@ -42,8 +43,9 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_root: str, q
 
     Unparseable lines replace whatever ``quarantine_path`` held, so that a repeated batch adds nothing.
     """
-    typed = lake.typed_lines(lines)
-    parsed = lake.parsed_lines(typed)
+    typed = lake.typed_lines(lines if "line_no" in lines.columns else number_lines(lines))
+    # Held, because the batch is used for the quarantine, the months it touches and the merge.
+    parsed = reliable_checkpoint(lake.parsed_lines(typed).withColumn("line_no", F.col("line_no").cast("long")))
     if quarantine_path:
         parsed.where(F.col("timestamp").isNull()).drop("timestamp").write.mode("overwrite").parquet(quarantine_path)
     batch = lake.dedup_readings(parsed).select(*MERGED_COLUMNS)
@@ -74,7 +76,10 @@ def stream_bronze_to_silver(
     quarantine_path: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge a stream of bronze lines (file_key, line_no, sensor_id and text fields) into silver."""
+    """Merge a stream of bronze lines (file_key, sensor_id and text fields) into silver.
+
+    Lines without ``line_no`` must come from :func:`hygrolake.sources.bronze.stream_bronze_lines`, in the order of their files.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
