@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrolake.functions.clock import MICROS_PER_HOUR, epoch_micros, from_epoch_micros, ntz
@@ -51,14 +51,14 @@ def alert_check_now(raw: DataFrame, as_of, hours: float = WINDOW_HOURS, threshol
 EXACT = "decimal(36,16)"
 
 
-def threshold_breaches(
+def trailing_means(
     raw: DataFrame,
     hours: float = WINDOW_HOURS,
     threshold: float = THRESHOLD,
     bucket_hours: float = 24,
     target_rows=DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
-    """Every (sensor, distinct timestamp) whose trailing mean over (t - hours, t] exceeds ``threshold``.
+    """The trailing mean over (t - hours, t] of every (sensor, distinct timestamp) that has one, and whether it ``exceeds`` the threshold.
 
     The window sum is a difference of exact prefix sums, so no partition
     needs a whole window of rows:
@@ -133,11 +133,68 @@ def threshold_breaches(
         (F.col("_s_now") - F.col("_s_back")).alias("_ws"),
         (F.col("_n_now") - F.col("_n_back")).alias("_wn"),
     )
-    above = (F.col("_wn") > 0) & (F.col("_ws") > F.lit(threshold).cast(EXACT) * F.col("_wn").cast("decimal(20,0)"))
-    return window.where(above).select(
+    return window.where(F.col("_wn") > 0).select(
         "sensor_id",
         from_epoch_micros("_origin").alias("timestamp"),
         (F.col("_ws").cast("double") / F.col("_wn")).alias("avg_humidity"),
+        (F.col("_ws") > F.lit(threshold).cast(EXACT) * F.col("_wn").cast("decimal(20,0)")).alias("exceeds"),
+    )
+
+
+def threshold_breaches(raw: DataFrame, **options) -> DataFrame:
+    """Every (sensor, distinct timestamp) whose trailing mean exceeds the threshold; ``options`` as for :func:`trailing_means`."""
+    return trailing_means(raw, **options).where("exceeds").drop("exceeds")
+
+
+def alert_episodes(means: DataFrame, alerts: DataFrame, silence_hours: float = WINDOW_HOURS, bucket_hours: float = 24 * 7, target_rows=DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Spells of elevated humidity, each with its recovery, its peak and the alerts sent during it.
+
+    ``means`` are the :func:`trailing_means` of all times and ``alerts`` the
+    :func:`cooldown_alerts` of their breaches.  A spell is a run of breaches
+    that neither a lower mean nor ``silence_hours`` without readings interrupt.
+    A sensor's times are numbered inside time buckets; each bucket learns from
+    one row per bucket what lies next to it and how many spells began before.
+    """
+    silence = int(silence_hours * MICROS_PER_HOUR)
+    times = means.select("sensor_id", epoch_micros("timestamp").alias("_t"), "avg_humidity", "exceeds")
+    times = with_time_buckets(times, "_t", bucket_hours, target_rows, is_micros=True)
+    point = F.struct("_t", "exceeds")
+    edges = times.groupBy("sensor_id", "_bucket").agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
+    next_to = Window.partitionBy("sensor_id").orderBy("_bucket")
+    edges = edges.select("sensor_id", "_bucket", F.lag("_last").over(next_to).alias("_left"), F.lead("_first").over(next_to).alias("_right"))
+    inside = Window.partitionBy("sensor_id", "_bucket").orderBy("_t")
+    known = times.join(edges, ["sensor_id", "_bucket"]).select(
+        "sensor_id",
+        "_bucket",
+        "_t",
+        "avg_humidity",
+        "exceeds",
+        F.coalesce(F.lag(point).over(inside), F.col("_left")).alias("_before"),
+        F.coalesce(F.lead("_t").over(inside), F.col("_right._t")).alias("_after"),
+    )
+    follows = F.coalesce(F.col("_before.exceeds") & (F.col("_t") - F.col("_before._t") < silence), F.lit(False))
+    breaches = known.where("exceeds").withColumn("_starts", (~follows).cast("long"))
+    began = breaches.groupBy("sensor_id", "_bucket").agg(F.sum("_starts").alias("_n"))
+    earlier = next_to.rowsBetween(Window.unboundedPreceding, -1)
+    began = began.select("sensor_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    numbered = breaches.join(began, ["sensor_id", "_bucket"]).withColumn("_spell", F.sum("_starts").over(inside) + F.col("_earlier"))
+    sent = alerts.select("sensor_id", epoch_micros("alert_at").alias("_t"), F.lit(1).alias("_sent"))
+    spells = numbered.join(sent, ["sensor_id", "_t"], "left").groupBy("sensor_id", "_spell").agg(
+        F.min("_t").alias("_start"),
+        F.max(F.struct("_t", "_after")).alias("_last"),
+        F.max("avg_humidity").alias("peak_avg_humidity"),
+        F.count("*").alias("breaches"),
+        F.count("_sent").alias("alerts"),
+    )
+    recovered = F.when(F.col("_last._after") - F.col("_last._t") < silence, F.col("_last._after"))
+    return spells.select(
+        "sensor_id",
+        from_epoch_micros("_start").alias("started_at"),
+        from_epoch_micros("_last._t").alias("last_breach_at"),
+        from_epoch_micros(recovered).alias("recovered_at"),
+        "peak_avg_humidity",
+        "breaches",
+        "alerts",
     )
 
 
@@ -264,10 +321,21 @@ def cooldown_alerts(
     return _cooldown_doubling(breaches, cooldown, bucket_width=cooldown, target_rows=target_rows)
 
 
+def one_decimal(x: Column) -> Column:
+    """A number of at least 1, or 0, with one decimal, rounded from the exact value of the double, exact halves to the even digit.
+
+    The part after the point is a whole number of 2**-52, so its tenths are exact in integers.
+    """
+    whole = F.floor(x)
+    scaled = ((x - whole) * F.lit(2.0**52)).cast("long") * 10
+    digit, rest, half = F.shiftright(scaled, 52), scaled.bitwiseAND(F.lit(2**52 - 1)), F.lit(2**51)
+    tenths = whole.cast("decimal(20,0)") * 10 + digit + ((rest > half) | ((rest == half) & (digit % 2 == 1))).cast("int")
+    return (tenths.cast("decimal(24,0)") / F.lit(10).cast("decimal(2,0)")).cast("decimal(24,1)").cast("string")
+
+
 def message_columns(hours: float = WINDOW_HOURS, threshold: float = THRESHOLD):
     """(subject, body) expressions over an alert row (sensor_id, alert_at, avg_humidity)."""
-    # Half away from zero on the shortest decimal text of the mean, one place.
-    mean_text = F.round(F.col("avg_humidity").cast("decimal(38,18)"), 1).cast("string")
+    mean_text = one_decimal(F.col("avg_humidity"))
     body = F.concat_ws(
         "\n",
         F.lit("Humidity has been elevated."),

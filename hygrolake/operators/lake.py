@@ -123,6 +123,27 @@ def dedup_readings(parsed: DataFrame) -> DataFrame:
     )
 
 
+def ignored_corrections(parsed: DataFrame) -> DataFrame:
+    """Readings whose newest line has other values than the first one, which silver keeps.
+
+    First and last line come from one aggregation, like that of
+    :func:`dedup_readings`.  Null equals null and NaN equals NaN.
+    """
+    line = F.struct("file_key", "line_no", *MEASURES)
+    versions = parsed.groupBy("year", "month", "sensor_id", "timestamp").agg(F.min(line).alias("_first"), F.max(line).alias("_last"))
+    same = [F.col(f"_first.{m}").eqNullSafe(F.col(f"_last.{m}")) for m in MEASURES]
+    measures = [F.col(f"{version}.{m}").alias(name + m) for m in MEASURES for version, name in (("_first", ""), ("_last", "latest_"))]
+    return versions.where(F.col("timestamp").isNotNull() & ~(same[0] & same[1] & same[2])).select(
+        "year",
+        "month",
+        "sensor_id",
+        "timestamp",
+        F.col("_first.file_key").alias("kept_file_key"),
+        F.col("_last.file_key").alias("latest_file_key"),
+        *measures,
+    )
+
+
 def bronze_parse_errors(lines: DataFrame) -> DataFrame:
     """Data-file lines with an unparseable field: the first bad field and its raw text."""
     data = lines.where(is_data_key("file_key"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hygrolake.functions.clock import MICROS_PER_HOUR, ntz
 from hygrolake.operators.buckets import DEFAULT_TARGET_ROWS, with_time_buckets
+from hygrolake.operators.staging import is_valid
 
 
 def null_counts(df: DataFrame, table: str, columns) -> DataFrame:
@@ -185,6 +186,41 @@ def arrival_lag(raw: DataFrame, late_after_hours: float = 1, accuracy: int = 100
     )
 
 
+def sensor_inventory(raw: DataFrame) -> DataFrame:
+    """Per sensor: first and last valid reading, when it was heard from, its cadence and the share of rows that staging rejects.
+
+    The cadence is the lower median of the waits between distinct valid times,
+    in whole seconds.  It is exact: waits are counted by length, so a sensor is
+    as many rows as it has different waits, not as many as it has readings.
+    """
+    valid = is_valid()
+    sensors = raw.groupBy("sensor_id").agg(
+        F.min(F.when(valid, F.col("timestamp"))).alias("first_reading"),
+        F.max(F.when(valid, F.col("timestamp"))).alias("last_reading"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.count("*").alias("total_rows"),
+        F.count_if(~F.coalesce(valid, F.lit(False))).alias("_rejected"),
+    )
+    times = raw.where(valid).select("sensor_id", "timestamp").distinct()
+    wait = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end")).alias("_wait")
+    lengths = consecutive_pairs(times, "timestamp").select("sensor_id", wait).groupBy("sensor_id", "_wait").agg(F.count("*").alias("_n"))
+    of_sensor = Window.partitionBy("sensor_id")
+    up_to = of_sensor.orderBy("_wait").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = lengths.select("sensor_id", "_wait", (F.sum("_n").over(up_to) * 2 >= F.sum("_n").over(of_sensor)).alias("_half"))
+    cadence = reached.where("_half").groupBy("sensor_id").agg(F.min("_wait").cast("long").alias("cadence_seconds"))
+    return sensors.join(cadence, "sensor_id", "left").select(
+        "sensor_id",
+        "first_reading",
+        "last_reading",
+        "first_received",
+        "last_received",
+        "cadence_seconds",
+        "total_rows",
+        (F.col("_rejected") / F.col("total_rows")).alias("rejected_share"),
+    )
+
+
 def ingest_failures(samples: DataFrame) -> DataFrame:
     """Per sensor with failed samples: how many, first and last failure, and the latest error text."""
     failed = F.col("error").isNotNull()

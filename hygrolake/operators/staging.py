@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.functions import to_dec2
-from hygrolake.functions.clock import ntz
+from hygrolake.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, ntz
+from hygrolake.functions.decimals import cents, mean_from_cents
 
 LOCAL_TZ = "America/New_York"
 TEMP_C_BOUNDS = (-20.0, 60.0)
@@ -113,6 +114,20 @@ def stg_readings(raw: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     )
 
 
+def half_hour_readings(stg: DataFrame, minutes: int = 30) -> DataFrame:
+    """Staged readings at a fixed cadence: per sensor and slot of ``minutes``, the number of rows and the exact means.
+
+    Slots start at whole multiples of their length in UTC; those without readings are absent.
+    """
+    slot = minutes * 60 * MICROS_PER_SECOND
+    start = F.floor(epoch_micros("read_at_utc") / F.lit(slot)) * F.lit(slot)
+    measures = ["temperature_c", "temperature_f", "humidity_percent"]
+    sums = [part for m in measures for part in (F.sum(cents(m)).alias(f"_{m}"), F.count(m).alias(f"_n_{m}"))]
+    slots = stg.groupBy("sensor_id", start.alias("_start")).agg(F.count("*").alias("reading_count"), *sums)
+    means = [mean_from_cents(f"_{m}", f"_n_{m}").alias(m) for m in measures]
+    return slots.select("sensor_id", from_epoch_micros("_start").alias("slot_start"), "reading_count", *means)
+
+
 def time_range(stg: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Staged rows with ``start <= read_at_utc <= end`` (UTC, both ends inclusive)."""
     return stg.where(F.col("read_at_utc").between(ntz(start), ntz(end)))

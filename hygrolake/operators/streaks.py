@@ -198,17 +198,16 @@ def humidity_streaks(
         mean_from_cents("hum_cents", "hum_n").alias("avg_humidity"),
         F.col("peak").alias("peak_humidity"),
         F.col("rows").cast("long").alias("reading_count"),
+        "run_key",
     ).where(F.col("duration_minutes") >= min_minutes)
-    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_minutes").desc(), "streak_start", "streak_end", "avg_humidity", "peak_humidity")
+    # Run keys rise with the rows' order, which tells apart streaks that start together in the repeated autumn hour.
+    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_minutes").desc(), "streak_start", "run_key")
     ranked = streaks.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= limit)
     return ranked.select(*STREAK_COLUMNS)
 
 
 def longest_streaks(streaks: DataFrame, n: int = 20) -> DataFrame:
-    """The n longest streaks per sensor by hours (ties to the earlier start)."""
-    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_hours").desc(), "streak_start", "streak_end", "avg_humidity", "peak_humidity")
-    return (
-        streaks.withColumn("rank", F.row_number().over(w).cast("long"))
-        .where(F.col("rank") <= n)
-        .select("sensor_id", "rank", "streak_start", "streak_end", "duration_hours", "avg_humidity", "peak_humidity")
+    """The n longest of the :func:`humidity_streaks` per sensor, with their ranks."""
+    return streaks.where(F.col("rank") <= n).select(
+        "sensor_id", "rank", "streak_start", "streak_end", "duration_hours", "avg_humidity", "peak_humidity"
     )

@@ -52,6 +52,11 @@ def stg_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stg(spark, tables_dir)
 
 
+def half_hour_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings as one row per sensor and half hour."""
+    return staging.half_hour_readings(_stg(spark, tables_dir))
+
+
 def time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged readings inside the default dashboard range (the 90 days up to AS_OF)."""
     return staging.time_range(_stg(spark, tables_dir), RANGE_START, RANGE_END)
@@ -83,11 +88,6 @@ def _profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.hourly_profile(_stg(spark, tables_dir))
 
 
-def rejected_readings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows staging drops, with the first rule each breaks (no quarantine write)."""
-    return staging.rejected_readings(_readings(spark, tables_dir))
-
-
 # --- rankings and streaks ----------------------------------------------------------
 
 
@@ -251,6 +251,11 @@ def missed_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missed_by_export(raw, cursor, saved_at)
 
 
+def sensor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, its first and last reading, cadence and share of rejected rows."""
+    return quality.sensor_inventory(_readings(spark, tables_dir))
+
+
 # --- alerts --------------------------------------------------------------------------
 
 
@@ -282,6 +287,12 @@ def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.alert_messages(cooldown_alerts(spark, tables_dir))
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spell of elevated humidity with its recovery, its peak and the alerts sent during it."""
+    means = session.reliable_checkpoint(alerts.trailing_means(_readings(spark, tables_dir)))
+    return alerts.alert_episodes(means, alerts.cooldown_alerts(means.where("exceeds").drop("exceeds")))
+
+
 # --- ingestion and lake reads -------------------------------------------------------------
 
 
@@ -339,7 +350,8 @@ def dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.dedup_readings(lake.parsed_lines(typed))
 
 
-def bronze_parse_errors_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze lines with an unparseable field (no quarantine write)."""
+def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows whose newest exported version has other values."""
     session.configure(spark)
-    return lake.bronze_parse_errors(tables.bronze_lines(spark, tables_dir))
+    typed = lake.typed_lines(tables.bronze_lines(spark, tables_dir))
+    return lake.ignored_corrections(lake.parsed_lines(typed))

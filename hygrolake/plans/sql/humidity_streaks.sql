@@ -22,7 +22,7 @@ runs AS (
     FROM grouped GROUP BY ALL
 ),
 streaks AS (
-    SELECT sensor_id, streak_start, streak_end,
+    SELECT sensor_id, grp, streak_start, streak_end,
            CAST(reading_count * 30 AS BIGINT) AS duration_minutes,
            CAST(round(reading_count * 30 / 60.0, 1) AS DECIMAL(10, 1)) AS duration_hours,
            CAST(((2 * cents + reading_count) // (2 * reading_count)) / 100 AS DECIMAL(5, 2)) AS avg_humidity,
@@ -31,7 +31,7 @@ streaks AS (
     WHERE is_high AND reading_count * 30 >= 60
 )
 SELECT sensor_id,
-       row_number() OVER (PARTITION BY sensor_id ORDER BY duration_minutes DESC, streak_start) AS rank,
+       row_number() OVER (PARTITION BY sensor_id ORDER BY duration_minutes DESC, streak_start, grp) AS rank,
        streak_start, streak_end, duration_minutes, duration_hours, avg_humidity, peak_humidity, reading_count
 FROM streaks
 QUALIFY rank <= 50

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hygrolake.functions.clock import MICROS_PER_HOUR
 from hygrolake.operators import alerts
@@ -101,13 +102,47 @@ def test_trailing_mean_window_is_open_at_the_start(spark):
     assert check.alert is True
 
 
+def test_means_are_rounded_from_their_exact_value(spark):
+    means = [62.65, 62.25, 62.75, 60.0, 59.95, 99.95, 99.96, 55.00000000000001, 0.0, 1234567.85, *(55 + i / 80 for i in range(400))]
+    found = spark.createDataFrame([(m,) for m in means], "m double").select(alerts.one_decimal(F.col("m"))).collect()
+    assert [r[0] for r in found] == [f"{m:.1f}" for m in means]
+
+
+def test_episodes_end_by_value_and_by_silence(spark):
+    """Also where a spell reaches over several time buckets, or a bucket is split."""
+    rng = random.Random(3)
+    rows, t = [], T0
+    for _ in range(500):
+        t += dt.timedelta(minutes=rng.choice([5, 60, 200, 719, 720, 1500]))
+        rows.append((rng.choice("ab"), t, rng.choice([50.0, 55.0, 60.0, 70.0, 80.0])))
+    means = spark.createDataFrame([(*row, row[2] > 55) for row in rows], "sensor_id string, timestamp timestamp_ntz, avg_humidity double, exceeds boolean")
+    sent = alerts.cooldown_alerts(means.where("exceeds"))
+    told = {(r.sensor_id, r.alert_at) for r in sent.collect()}
+    wanted = []
+    for sensor in "ab":
+        own, spell = [row for row in rows if row[0] == sensor], []
+        for (_, time, mean), (_, later, _) in zip(own, [*own[1:], (None, dt.datetime.max, None)]):
+            if mean > 55:
+                spell.append((time, mean))
+            silent = later - time >= dt.timedelta(hours=12)
+            following = next((m for _, at, m in own if at == later), None)
+            if spell and mean > 55 and (silent or following <= 55):
+                times = [at for at, _ in spell]
+                alerted = sum((sensor, at) in told for at in times)
+                wanted.append((sensor, times[0], times[-1], None if silent else later, max(m for _, m in spell), len(spell), alerted))
+                spell = []
+    for bucket_hours, target_rows in ((24 * 7, None), (5, None), (24 * 400, 7)):
+        found = alerts.alert_episodes(means, sent, bucket_hours=bucket_hours, target_rows=target_rows)
+        assert sorted(map(tuple, found.collect())) == wanted
+
+
 def test_messages(spark):
     found = spark.createDataFrame([("s1", _at(12), 56.25)], "sensor_id string, alert_at timestamp_ntz, avg_humidity double")
     msg = alerts.alert_messages(found).first()
     assert msg.subject == "High humidity: s1"
     assert msg.body.split("\n") == [
         "Humidity has been elevated.",
-        "12-hour rolling average: 56.3%",
+        "12-hour rolling average: 56.2%",
         "Threshold: 55.0%",
         "Detected at: 2024-05-01T12:00:00.000000",
     ]
