@@ -19,39 +19,38 @@ from hygrolake.session import reliable_checkpoint
 
 # Letters and all bytes of other characters stay, A-Z in lower case; everything else separates words.
 WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
-HELD_WORDS = 300_000  # counts that a task keeps before it hands them on
+HELD_WORDS = 500_000  # counts that a task keeps before it hands them on
+ONE_DOC = 1 << 36  # kept counts are occurrences plus this for every document, so that one look-up adds both
 SCALE = 1_000_000_000
 SMOOTHING = 5
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``n`` occurrences and ``docs`` containing documents per ``lang``, ``source`` and ``term``.
+    """``n`` occurrences and ``docs`` containing documents per ``lang``, ``source`` and ``term``, in parts to be added up.
 
     ``docs`` has ``lang``, ``source`` and the ``text`` as bytes.  A row without term stands for each group.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = defaultdict(lambda: (Counter(), Counter()))
+        found = defaultdict(lambda: defaultdict(int))
 
         def rows() -> Iterator[pd.DataFrame]:
-            for (lang, source), (times, holders) in found.items():
-                terms = [None, *(term.decode() for term in times)]
-                holding = [0, *map(holders.__getitem__, times)]
-                yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": [0, *times.values()], "docs": holding})
+            for (lang, source), counts in found.items():
+                both = np.fromiter(counts.values(), np.int64, len(counts))
+                terms = [None, *(term.decode() for term in counts)]
+                yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": np.append(0, both % ONE_DOC), "docs": np.append(0, both // ONE_DOC)})
 
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                times, holders = found[lang, source]
-                words = Counter(text.translate(WORDS).split())
-                times.update(words)
-                holders.update(words.keys())
-            if sum(len(times) for times, _ in found.values()) > HELD_WORDS:
+                counts = found[lang, source]
+                for word, n in Counter(text.translate(WORDS).split()).items():
+                    counts[word] += n + ONE_DOC
+            if sum(map(len, found.values())) > HELD_WORDS:
                 yield from rows()
                 found.clear()
         yield from rows()
 
-    counted = docs.mapInPandas(count, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return docs.mapInPandas(count, "lang string, source string, term string, n long, docs long")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -108,11 +107,13 @@ def audit_sources(
     """
     blank = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     texts = docs.select(blank(lang_col).alias("lang"), blank(source_col).alias("source"), blank(text_col).cast("binary").alias("text"))
-    counts = reliable_checkpoint(count_words(texts))
-    kept = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
-    kept = reliable_checkpoint(kept.where(F.col("docs") >= min_docs).select("lang", "term", "lang_n"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    cells = counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "lang_n")
+    # Tasks have added up their counts, so rows go straight to their words, and few words are common enough to stay.
+    counts = count_words(texts).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    word = Window.partitionBy("lang", "term")
+    counts = counts.select("lang", "term", "source", "n", F.sum("n").over(word).alias("lang_n"), F.sum("docs").over(word).alias("docs"))
+    counts = reliable_checkpoint(counts.where(F.col("term").isNull() | (F.col("docs") >= min_docs)).drop("docs"))
+    cells = counts.where("term is not null")
+    langs = cells.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n")).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = counts.where("term is null").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
