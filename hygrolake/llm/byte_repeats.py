@@ -16,20 +16,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrolake.llm.batches import in_slices
-from hygrolake.llm.substrings import packed, unpacked
+from hygrolake.llm.substrings import packed
 from hygrolake.llm.suffix_sort import window_ranks
 from hygrolake.session import new_run_dir, reliable_checkpoint
 
 GRAM = 32  # bytes whose hash may become an anchor
 NO_ID = -(2**63)
-SLICE = 1_000_000  # characters handled together
-BLOCK = 1_000_000  # bytes sorted together, if no single bucket has more
+SLICE = 100_000  # characters handled together; more would leave the processor's cache
+BLOCK = 150_000  # bytes sorted together, if no single bucket has more
 BUCKET = 3_200_000  # bytes that one anchor's stretches may have; beyond, windows are counted by their hashes, over many tasks
-RANGES = "array<struct<start:int,count:int>>"
+REPEATED = "anchor long, content long, first_window int, windows int"
 
 
 def _gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -118,37 +119,39 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
 
 def _with_bytes(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``anchor``, ``content``, ``copies`` and the ``data`` of every kind of stretch, read where it first occurs."""
+    wanted = ["anchor", "content", "copies", "start", "count"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        press = zstandard.ZstdDecompressor()
         for batch in batches:
-            for text, wanted in zip(batch["text"], batch["wanted"]):
-                data = unpacked(text).encode()
-                rows = [(w["anchor"], w["content"], w["copies"], data[w["start"] : w["start"] + w["count"] + length - 1]) for w in wanted]
-                for first in range(0, len(rows), 10_000):
-                    yield pd.DataFrame(rows[first : first + 10_000], columns=["anchor", "content", "copies", "data"])
-
-    by_text = kinds.groupBy("first.place", "first.version").agg(
-        F.collect_list(F.struct("anchor", "content", "copies", "first.start", "first.count")).alias("wanted")
-    )
+            for text, anchor, content, copies, start, count in zip(*(batch[c] for c in ["text", *wanted])):
+                text = press.decompress(text)
+                data = [text[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist())]
+                yield pd.DataFrame({"anchor": anchor, "content": content, "copies": copies, "data": data})
+
+    rows = kinds.select("anchor", "content", "copies", "first.*")
+    by_text = rows.groupBy("place", "version").agg(F.collect_list(F.struct(*wanted)).alias("w")).select("place", "version", *(F.col(f"w.{c}") for c in wanted))
     joined = texts.select("place", "version", packed("text").alias("text")).join(by_text, ["place", "version"])
-    return joined.select("text", "wanted").mapInPandas(cut, "anchor long, content long, copies long, data binary")
+    return joined.select("text", *wanted).mapInPandas(cut, "anchor long, content long, copies long, data binary")
 
 
-def as_ranges(repeated: np.ndarray) -> list[dict]:
-    """Runs of true values."""
-    edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0)).tolist()
-    return [{"start": a, "count": b - a} for a, b in zip(edges[::2], edges[1::2])]
+def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of true values."""
+    edges = np.flatnonzero(np.diff(flags.astype(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2] - edges[::2]
 
 
-def repeated_windows(data: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each stretch, which of its windows occur more than once among all, each counted with its copies."""
+def repeated_windows(data: list[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Windows that occur more than once among some stretches, each counted with its copies: stretch, first window, number of windows."""
     sizes = np.array([len(d) for d in data])
     counts = sizes - length + 1
-    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = np.repeat(np.cumsum(sizes) - sizes, counts) + number
-    ranks = window_ranks(np.frombuffer(b"".join(data), np.uint8), starts, length)
-    total = np.bincount(ranks, np.repeat(copies, counts))
-    return np.split(total[ranks] > 1, np.cumsum(counts)[:-1])
+    stretch = np.repeat(np.arange(len(data)), counts)
+    number = np.arange(len(stretch)) - (np.cumsum(counts) - counts)[stretch]
+    ranks = window_ranks(np.frombuffer(b"".join(data), np.uint8), (np.cumsum(sizes) - sizes)[stretch] + number, length)
+    repeated = np.bincount(ranks, copies[stretch])[ranks] > 1
+    start = np.flatnonzero(repeated & ((number == 0) | ~np.append(False, repeated[:-1])))
+    end = np.flatnonzero(repeated & (np.append(number[1:] == 0, True) | ~np.append(repeated[1:], False)))
+    return stretch[start], number[start], end - start + 1
 
 
 def _sorted_buckets(kinds: DataFrame, length: int) -> DataFrame:
@@ -168,10 +171,10 @@ def _sorted_buckets(kinds: DataFrame, length: int) -> DataFrame:
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches):
-            found = repeated_windows(block["data"].tolist(), block["copies"].to_numpy(), length)
-            yield block[["anchor", "content"]].assign(ranges=[as_ranges(repeated) for repeated in found])
+            stretch, first, windows = repeated_windows(block["data"].tolist(), block["copies"].to_numpy(), length)
+            yield block[["anchor", "content"]].iloc[stretch].assign(first_window=first, windows=windows)
 
-    return kinds.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort, f"anchor long, content long, ranges {RANGES}")
+    return kinds.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort, REPEATED)
 
 
 def _counted_windows(kinds: DataFrame, length: int) -> DataFrame:
@@ -186,36 +189,35 @@ def _counted_windows(kinds: DataFrame, length: int) -> DataFrame:
 
     rows = reliable_checkpoint(kinds.mapInPandas(windows, "anchor long, content long, copies long, start int, window long"))
     repeated = rows.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1").select("window")
-    one = F.struct("start", F.lit(1).alias("count"))
-    return rows.join(repeated, "window").groupBy("anchor", "content").agg(F.collect_list(one).alias("ranges"))
+    return rows.join(repeated, "window").select("anchor", "content", F.col("start").alias("first_window"), F.lit(1).alias("windows"))
 
 
 def _repeated_ranges(texts: DataFrame, length: int, bucket: int) -> DataFrame:
-    """``ranges`` of repeated windows for each ``place`` and ``version`` with any."""
+    """``starts`` and ``counts`` of repeated windows for each ``place`` and ``version`` with any."""
     shared = reliable_checkpoint(_anchors(texts, length).groupBy("anchor").count().where("count > 1").select("anchor"))
     path = new_run_dir(texts.sparkSession, "byte-repeats") + "/stretches"
     _stretches(texts, length).join(shared, "anchor").write.parquet(path)
     found = texts.sparkSession.read.parquet(path)
-    kinds = reliable_checkpoint(
-        found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("place", "version", "start", "count")).alias("first"))
-    )
-    busy = reliable_checkpoint(kinds.groupBy("anchor").count().where(F.col("count") > bucket // (2 * length)).select("anchor"))
-    repeated = _sorted_buckets(_with_bytes(kinds.join(busy, "anchor", "left_anti"), texts, length), length)
-    if not busy.isEmpty():
-        repeated = repeated.unionByName(_counted_windows(_with_bytes(kinds.join(busy, "anchor"), texts, length), length))
-    repeated = reliable_checkpoint(repeated.where(F.size("ranges") > 0).dropDuplicates(["anchor", "content"]))
-    own = F.transform("ranges", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), r["count"].alias("count")))
-    placed = found.join(repeated, ["anchor", "content"]).select("place", "version", own.alias("ranges"))
-    return placed.groupBy("place", "version").agg(F.flatten(F.collect_set("ranges")).alias("ranges"))
-
-
-def covered_bytes(size: int, ranges: list, length: int) -> np.ndarray:
-    """Which bytes of a text lie in a window of ``ranges``."""
+    kinds = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("place", "version", "start", "count")).alias("first"))
+    kinds = reliable_checkpoint(kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))))
+    # Where all stretches of a bucket are equal, there is nothing to sort: every window has its copies.
+    equal, busy = F.expr("kinds = 1 and copies > 1"), F.col("kinds") > bucket // (2 * length)
+    repeated = _sorted_buckets(_with_bytes(kinds.where(~equal & ~busy), texts, length), length)
+    if not kinds.where(busy).isEmpty():
+        repeated = repeated.unionByName(_counted_windows(_with_bytes(kinds.where(busy & ~equal), texts, length), length))
+    whole = kinds.where(equal).select("anchor", "content", F.lit(0).alias("first_window"), F.col("first.count").alias("windows"))
+    repeated = reliable_checkpoint(repeated.unionByName(whole))
+    placed = found.join(repeated, ["anchor", "content"]).select("place", "version", (F.col("start") + F.col("first_window")).alias("start"), "windows")
+    ranges = placed.groupBy("place", "version").agg(F.collect_set(F.struct("start", "windows")).alias("r"))
+    return ranges.select("place", "version", F.col("r.start").alias("starts"), F.col("r.windows").alias("counts"))
+
+
+def covered_bytes(size: int, starts: np.ndarray | None, counts: np.ndarray | None, length: int) -> np.ndarray:
+    """Which bytes of a text lie in a window of the given ranges."""
     change = np.zeros(size + 1, np.int64)
-    if len(ranges):
-        start, count = np.array([(r["start"], r["count"]) for r in ranges]).T
-        np.add.at(change, start, 1)
-        np.add.at(change, start + count + length - 1, -1)
+    if starts is not None:
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + counts + length - 1, -1)
     return np.cumsum(change[:-1]) > 0
 
 
@@ -236,16 +238,18 @@ def remove_repeated_bytes(
     texts = docs.select(place.alias("place"), F.xxhash64(text).alias("version"), text.alias("text"))
     ranges = _repeated_ranges(texts, length, bucket)
 
-    @F.pandas_udf(f"n_bytes long, n_removed long, spans {RANGES.replace('int', 'long')}, kept binary")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for rows, known in batches:
+    @F.pandas_udf("n_bytes long, n_removed long, spans array<struct<start:long,length:long>>, kept binary")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        press = zstandard.ZstdDecompressor()
+        for rows, starts, counts in batches:
             done = []
-            for data, found in zip((unpacked(row).encode() for row in rows), known):
-                removed = covered_bytes(len(data), found if found is not None else [], length)
+            for data, start, count in zip(map(press.decompress, rows), starts, counts):
+                removed = covered_bytes(len(data), start, count, length)
                 kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-                done.append((len(data), len(data) - len(kept), as_ranges(removed), kept))
+                spans = [{"start": a, "length": n} for a, n in zip(*(edge.tolist() for edge in runs(removed)))]
+                done.append((len(data), len(data) - len(kept), spans, kept))
             yield pd.DataFrame(done, columns=["n_bytes", "n_removed", "spans", "kept"])
 
     keyed = docs.select(F.col(id_col).cast("long").alias("doc_id"), place.alias("place"), F.xxhash64(text).alias("version"), packed(text).alias("text"))
     joined = keyed.join(ranges, ["place", "version"], "left")
-    return joined.select("doc_id", cut.asNondeterministic()("text", "ranges").alias("cut")).select("doc_id", "cut.*")
+    return joined.select("doc_id", cut.asNondeterministic()("text", "starts", "counts").alias("cut")).select("doc_id", "cut.*")

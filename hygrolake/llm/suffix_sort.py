@@ -17,7 +17,7 @@ PERIOD = 13
 COVER = np.array([0, 1, 3, 9])  # every difference modulo 13 lies between two of these
 TAIL = 24  # bytes at the end of a window that the sampled rank may not reach
 RANK_BITS = 21  # three ranks share one number
-MOST_BYTES = (1 << RANK_BITS) * PERIOD // len(COVER) - 2 * PERIOD  # of text sorted at once
+MOST_BYTES = (1 << RANK_BITS) * PERIOD // len(COVER) - 4 * PERIOD  # of text sorted at once
 
 # _SHIFT[a, b]: the smallest shift that puts positions of remainders a and b on the sample.
 _SAMPLED = np.isin(np.arange(2 * PERIOD) % PERIOD, COVER)
@@ -25,27 +25,30 @@ _SHIFT = np.array([[next(s for s in range(PERIOD) if _SAMPLED[a + s] and _SAMPLE
 _COLUMN = {remainder: i for i, remainder in enumerate(COVER.tolist())}
 
 
-def _ranks(*keys: np.ndarray) -> np.ndarray:
-    """Ranks from 1 of the tuples that the ``keys`` form; equal tuples share one."""
-    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
-    new = np.zeros(len(order), bool)
-    for key in keys:
-        key = key[order]
-        new[1:] |= key[1:] != key[:-1]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(new) + 1
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Ranks from 1 of numbers; equal ones share a rank."""
+    order = np.argsort(keys)
+    in_order = keys[order]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.concatenate([[True], in_order[1:] != in_order[:-1]])) if len(keys) else 0
     return ranks
 
 
-def _eight_bytes(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position as one number that sorts as they do."""
-    return np.lib.stride_tricks.sliding_window_view(padded, 8)[at].view(">u8")[..., 0].astype(np.uint64)
+def _string_ranks(padded: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the strings of ``length`` bytes, at least eight, from each position."""
+    eight = lambda place: np.lib.stride_tricks.sliding_window_view(padded, 8)[place].view(">u8")[..., 0].astype(np.uint64)
+    ranks, reach = _ranks(eight(at)), 8
+    while reach < length:
+        # The next five bytes fit one number with the rank so far.
+        reach = min(reach + 5, length)
+        ranks = _ranks(ranks.astype(np.uint64) << np.uint64(40) | eight(at + reach - 8) & np.uint64(2**40 - 1))
+    return ranks
 
 
 def _sample_ranks(padded: np.ndarray, size: int, periods: int) -> np.ndarray:
     """Ranks of the strings of ``periods * PERIOD`` bytes at the sampled positions, by position // PERIOD and place in the cover."""
     at = np.arange(size // PERIOD + 1) * PERIOD + COVER[:, None]
-    ranks = _ranks(_eight_bytes(padded, at).ravel(), _eight_bytes(padded, at + PERIOD - 8).ravel()).reshape(at.shape)
+    ranks = _string_ranks(padded, at.ravel(), PERIOD).reshape(at.shape)
     reach = 1
     while reach < periods:
         step = min(reach, periods - reach)
@@ -66,8 +69,7 @@ def window_ranks(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
         raise ValueError("too much text to sort at once, or windows too short")
     padded = np.concatenate([text, np.zeros(4 * PERIOD, np.uint8)])
     sampled = _sample_ranks(padded, len(text) + PERIOD, (length - PERIOD + 1) // PERIOD)
-    heads = _ranks(_eight_bytes(padded, starts), _eight_bytes(padded, starts + PERIOD - 8))
-    tails = _ranks(*(_eight_bytes(padded, starts + length - TAIL + i) for i in range(0, TAIL, 8)))
+    heads, tails = _string_ranks(padded, starts, PERIOD), _string_ranks(padded, starts + length - TAIL, TAIL)
     base = heads << 2 * RANK_BITS | tails
     order = np.argsort(base)
     remainders = starts[order] % PERIOD
