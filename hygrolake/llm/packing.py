@@ -24,7 +24,7 @@ from hygrolake.llm.batches import in_slices
 
 SENTENCE_CUT, INNER_CUT = 2.0, 6.0  # penalties, in tokens of padding
 EXTRA_SEQUENCE = 4.0  # keeps short sequences rare
-STRIDE = 16  # a stretch without a sentence end may be cut every so many tokens
+STRIDE = 16  # a text may be cut every so many tokens, wherever its sentences end
 BLOCK = 1 << 18  # tokens planned together
 SENTENCE_END = re.compile(rb"[.!?][\"')\]]*$|\n")
 
@@ -44,32 +44,31 @@ def plan_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[in
     """The cheapest cuts: ends of sequences of at most ``length`` tokens that cover the stream in order.
 
     The best start for a padded sequence is the window minimum of cost plus
-    position, kept in a queue whose values only rise.
+    position, kept in a queue whose values only rise.  Of the shorter powers of
+    two, which need no padding either, only the largest is tried.
     """
-    exact: dict[int, list[int]] = {}
-    size = 1 << (length.bit_length() - 1)
-    while size >= STRIDE:
-        before = np.searchsorted(places, places - size)
-        for i in np.flatnonzero(places[before] == places - size).tolist():
-            exact.setdefault(i, []).append(int(before[i]))
-        size //= 2
+    half = 1 << ((length - 1).bit_length() - 1)
+    before = np.searchsorted(places, places - half)
+    unpadded = np.where(places[before] == places - half, before, -1).tolist()
+    oldest = np.searchsorted(places, places - length).tolist()
     place, extra = places.tolist(), (penalties + EXTRA_SEQUENCE).tolist()
     cost, source = [0.0] * len(place), [0] * len(place)
-    queue = deque([(0.0, 0, 0)])  # (cost + position, position, number of the place)
+    keys, numbers = deque([0.0]), deque([0])  # cost + position of places, and their numbers
     for i in range(1, len(place)):
         here = place[i]
-        while queue[0][1] < here - length:
-            queue.popleft()
-        key, _, best = queue[0]
-        low = key + length - here
-        for j in exact.get(i, ()):
-            if cost[j] <= low:
-                low, best = cost[j], j
+        while numbers[0] < oldest[i]:
+            keys.popleft()
+            numbers.popleft()
+        low, best = keys[0] + length - here, numbers[0]
+        if (j := unpadded[i]) >= 0 and cost[j] <= low:
+            low, best = cost[j], j
         cost[i], source[i] = low + extra[i], best
         key = cost[i] + here
-        while queue and queue[-1][0] >= key:
-            queue.pop()
-        queue.append((key, here, i))
+        while keys and keys[-1] >= key:
+            keys.pop()
+            numbers.pop()
+        keys.append(key)
+        numbers.append(i)
     cuts, i = [], len(place) - 1
     while i:
         cuts.append(place[i])
