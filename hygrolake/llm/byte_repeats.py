@@ -30,6 +30,7 @@ NO_ID = -(2**63)
 SLICE = 100_000  # characters handled together; more would leave the processor's cache
 BLOCK = 150_000  # bytes sorted together, if no single bucket has more
 BUCKET = 3_200_000  # bytes that one anchor's stretches may have; beyond, windows are counted by their hashes, over many tasks
+STRETCHES_AT_ONCE = 5000  # handed on together
 REPEATED = "anchor long, content long, first_window int, windows int"
 
 
@@ -122,12 +123,22 @@ def _with_bytes(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     wanted = ["anchor", "content", "copies", "start", "count"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        press = zstandard.ZstdDecompressor()
+        press, numbers, data = zstandard.ZstdDecompressor(), [], []
+
+        def rows() -> pd.DataFrame:
+            anchor, content, copies = map(np.concatenate, zip(*numbers))
+            return pd.DataFrame({"anchor": anchor, "content": content, "copies": copies, "data": data})
+
         for batch in batches:
             for text, anchor, content, copies, start, count in zip(*(batch[c] for c in ["text", *wanted])):
                 text = press.decompress(text)
-                data = [text[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist())]
-                yield pd.DataFrame({"anchor": anchor, "content": content, "copies": copies, "data": data})
+                numbers.append((anchor, content, copies))
+                data += [text[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist())]
+                if len(data) >= STRETCHES_AT_ONCE:
+                    yield rows()
+                    numbers, data = [], []
+        if data:
+            yield rows()
 
     rows = kinds.select("anchor", "content", "copies", "first.*")
     by_text = rows.groupBy("place", "version").agg(F.collect_list(F.struct(*wanted)).alias("w")).select("place", "version", *(F.col(f"w.{c}") for c in wanted))
