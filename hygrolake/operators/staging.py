@@ -128,6 +128,22 @@ def half_hour_readings(stg: DataFrame, minutes: int = 30) -> DataFrame:
     return slots.select("sensor_id", from_epoch_micros("_start").alias("slot_start"), "reading_count", *means)
 
 
+def site_series(slots: DataFrame, site: str = "site", tz: str = LOCAL_TZ) -> DataFrame:
+    """All sensors' :func:`half_hour_readings` as one series in the form of staged readings, named ``site``.
+
+    One row per slot: the exact mean over the sensors that have the measure,
+    every sensor weighing the same however often it reports.
+    """
+    measures = ["temperature_c", "temperature_f", "humidity_percent"]
+    sums = [part for m in measures for part in (F.sum(cents(m)).alias(f"_{m}"), F.count(m).alias(f"_n_{m}"))]
+    return slots.groupBy("slot_start").agg(*sums).select(
+        F.lit(site).alias("sensor_id"),
+        F.col("slot_start").alias("read_at_utc"),
+        local_time("slot_start", tz).alias("read_at_local"),
+        *[mean_from_cents(f"_{m}", f"_n_{m}").alias(m) for m in measures],
+    )
+
+
 def time_range(stg: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Staged rows with ``start <= read_at_utc <= end`` (UTC, both ends inclusive)."""
     return stg.where(F.col("read_at_utc").between(ntz(start), ntz(end)))

@@ -32,6 +32,7 @@ from hygrolake.operators.buckets import DEFAULT_TARGET_ROWS, with_time_buckets
 
 HIGH_HUMIDITY = 60
 ORDER = ["read_at_local", "read_at_utc", "humidity_percent"]
+UTC_ORDER = ["read_at_utc", "read_at_local", "humidity_percent"]
 
 
 def _distinct_rows(stg: DataFrame) -> DataFrame:
@@ -44,10 +45,13 @@ def _distinct_rows(stg: DataFrame) -> DataFrame:
     return stg.groupBy("sensor_id", *ORDER).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def _label_local_runs(stg: DataFrame, threshold, bucket_hours: float, target_rows) -> DataFrame:
-    """Distinct rows with _m, _bucket, is_high and _run (1-based run index inside the sensor's bucket)."""
-    w = Window.partitionBy("sensor_id", "_bucket").orderBy(*ORDER)
-    df = with_time_buckets(_distinct_rows(stg), "read_at_local", bucket_hours, target_rows).withColumn(
+def _label_local_runs(stg: DataFrame, threshold, bucket_hours: float, target_rows, order: list[str] = ORDER) -> DataFrame:
+    """Distinct rows with _m, _bucket, is_high and _run (1-based run index inside the sensor's bucket).
+
+    ``order`` begins with the time that the buckets cut.
+    """
+    w = Window.partitionBy("sensor_id", "_bucket").orderBy(*order)
+    df = with_time_buckets(_distinct_rows(stg), order[0], bucket_hours, target_rows).withColumn(
         "is_high", F.col("humidity_percent") >= F.lit(threshold)
     )
     prev = F.lag("is_high").over(w)
@@ -98,9 +102,11 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     )
 
 
-def runs(stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS) -> DataFrame:
+def runs(
+    stg: DataFrame, threshold=HIGH_HUMIDITY, bucket_hours: float = 24, target_rows=DEFAULT_TARGET_ROWS, order: list[str] = ORDER
+) -> DataFrame:
     """One row per run: sensor, run_key, is_high, start, end, rows, humidity cents, count and peak."""
-    pieces = _pieces(_label_local_runs(stg, threshold, bucket_hours, target_rows))
+    pieces = _pieces(_label_local_runs(stg, threshold, bucket_hours, target_rows, order))
     keyed = pieces.join(
         _stitch(pieces).select("sensor_id", "_bucket", "_run", "run_key"),
         ["sensor_id", "_bucket", "_run"],
@@ -182,12 +188,14 @@ def humidity_streaks(
     limit: int = 50,
     bucket_hours: float = 24,
     target_rows=DEFAULT_TARGET_ROWS,
+    order: list[str] = ORDER,
 ) -> DataFrame:
     """Per sensor, the ``limit`` longest high runs of at least ``min_minutes``.
 
     Duration is the row count times the assumed cadence, never end minus start.
+    Runs follow ``order``; equally long ones rank as they follow each other in it.
     """
-    high = runs(stg, threshold, bucket_hours, target_rows).where(F.col("is_high"))
+    high = runs(stg, threshold, bucket_hours, target_rows, order).where(F.col("is_high"))
     minutes = (F.col("rows") * F.lit(cadence_minutes)).cast("long")
     streaks = high.select(
         "sensor_id",
@@ -200,8 +208,8 @@ def humidity_streaks(
         F.col("rows").cast("long").alias("reading_count"),
         "run_key",
     ).where(F.col("duration_minutes") >= min_minutes)
-    # Run keys rise with the rows' order, which tells apart streaks that start together in the repeated autumn hour.
-    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_minutes").desc(), "streak_start", "run_key")
+    # Run keys rise with the rows' order, which also tells apart streaks that start together in the repeated autumn hour.
+    w = Window.partitionBy("sensor_id").orderBy(F.col("duration_minutes").desc(), "run_key")
     ranked = streaks.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= limit)
     return ranked.select(*STREAK_COLUMNS)
 

@@ -149,6 +149,15 @@ def refresh_silver(
     return rebuilt
 
 
+def exported_files(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """The data files that the export wrote, each with a ``position`` that rises from run to run.
+
+    Keys begin with their month, so files are newer by their run, whichever month they belong to.
+    """
+    files = lake.discover_bronze_files(bronze.list_objects(spark, bronze_root), "")
+    return files.withColumn("position", F.concat_ws("/", F.regexp_extract("key", "/run=([^/]*)/", 1), "key"))
+
+
 def refresh_silver_from_files(
     spark: SparkSession, bronze_root: str, silver_root: str, state_path: str, quarantine_path: str | None = None, now: dt.datetime | None = None
 ) -> DataFrame:
@@ -159,10 +168,7 @@ def refresh_silver_from_files(
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     current_state = state.load_state(spark, state_path)
     cursor, _ = state.read_cursor(current_state, state.SILVER_JOB)
-    new_files = lake.discover_bronze_files(bronze.list_objects(spark, bronze_root), "")
-    # Keys begin with their month, so files are newer by their run, whichever month they belong to.
-    run = F.struct(F.regexp_extract("key", "/run=([^/]*)/", 1).alias("run"), "key")
-    new_files = new_files.withColumn("position", F.concat_ws("/", run["run"], run["key"])).where(F.col("position") > F.lit(cursor or ""))
+    new_files = exported_files(spark, bronze_root).where(F.col("position") > F.lit(cursor or ""))
     newest = new_files.agg(F.max("position")).first()[0]
     if newest is None:
         return _empty_silver(spark)

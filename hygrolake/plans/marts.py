@@ -26,6 +26,32 @@ def _write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_marts(staged: DataFrame, out: str, as_of, order: list[str] = streaks.ORDER, without: tuple[str, ...] = ()) -> None:
+    """Replace the five marts under ``out``, leaving out the columns ``without``; humidity runs follow ``order``."""
+    spark = staged.sparkSession
+    # Daily and hourly marts roll up from one checkpointed pass of hourly cells.
+    cells = reliable_checkpoint(summaries.hourly_cells(staged))
+    _write_table(summaries.daily_from_cells(cells).drop(*without), f"{out}/daily_summary")
+    _write_table(summaries.monthly_summary(staged).drop(*without), f"{out}/monthly_summary")
+    _write_table(summaries.profile_from_cells(cells).drop(*without), f"{out}/hourly_profile")
+    stored_daily = spark.read.parquet(f"{out}/daily_summary").withColumns({c: F.lit("") for c in without})
+    _write_table(ranking.extreme_days(stored_daily, as_of).drop(*without), f"{out}/extreme_days")
+    _write_table(streaks.humidity_streaks(staged, order=order).drop(*without), f"{out}/humidity_streaks")
+
+
+def build_site_marts(spark: SparkSession, raw: DataFrame, out_root: str, as_of) -> DataFrame:
+    """Replace the five marts of the whole site, one half-hourly series over all sensors; returns its stored humidity streaks.
+
+    The site's tables have no ``sensor_id``.  Its runs follow UTC time, so that
+    the repeated autumn hour does not interleave.  The series has one row per
+    half hour however many sensors there are, and is computed once.
+    """
+    out = out_root.rstrip("/")
+    slots = staging.half_hour_readings(staging.stg_readings(raw))
+    write_marts(reliable_checkpoint(staging.site_series(slots)), out, as_of, streaks.UTC_ORDER, ("sensor_id",))
+    return spark.read.parquet(f"{out}/humidity_streaks")
+
+
 def build_marts(spark: SparkSession, raw: DataFrame, out_root: str, as_of, view_name: str = "stg_readings") -> DataFrame:
     """Expose staging as a temp view and fully rebuild the five marts under ``out_root``.
 
@@ -34,16 +60,8 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_root: str, as_of, view_
     """
     stg = staging.stg_readings(raw)
     stg.createOrReplaceTempView(view_name)
-    staged = spark.table(view_name)
     out = out_root.rstrip("/")
-    # Daily and hourly marts roll up from one checkpointed pass of hourly cells.
-    cells = reliable_checkpoint(summaries.hourly_cells(staged))
-    _write_table(summaries.daily_from_cells(cells), f"{out}/daily_summary")
-    _write_table(summaries.monthly_summary(staged), f"{out}/monthly_summary")
-    _write_table(summaries.profile_from_cells(cells), f"{out}/hourly_profile")
-    stored_daily = spark.read.parquet(f"{out}/daily_summary")
-    _write_table(ranking.extreme_days(stored_daily, as_of), f"{out}/extreme_days")
-    _write_table(streaks.humidity_streaks(staged), f"{out}/humidity_streaks")
+    write_marts(spark.table(view_name), out, as_of)
     counts = [
         spark.read.parquet(f"{out}/{name}").groupBy().count().select(
             F.lit(name).alias("mart"), F.col("count").alias("row_count")
@@ -242,6 +260,12 @@ def build_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_marts(spark, tables.readings(spark, tables_dir), out, reports.AS_OF)
 
 
+def site_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    out = session.new_run_dir(spark, "site-marts")
+    return build_site_marts(spark, tables.readings(spark, tables_dir), out, reports.AS_OF)
+
+
 def run_data_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     stg = staging.stg_readings(tables.readings(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hygrolake.plans import lake_jobs, marts, reports
+from hygrolake.plans import lake_jobs, marts, nightly, reports
 from hygrolake.plans import sql as checks_sql
 from tests.helpers import assert_same, data_dir, duck
 
@@ -22,6 +22,8 @@ REPORTS.update(
         "bronze_parse_errors": lake_jobs.bronze_parse_errors_job,
         "incremental_daily_summary": marts.incremental_daily_summary_job,
         "rejected_readings": marts.rejected_readings_job,
+        "site_marts": marts.site_marts_job,
+        "recover_from_bronze": nightly.recover_from_bronze_job,
     }
 )
 UNCHECKED = {"stream_daily_summary", "stream_bronze_to_silver", "ingest_sample_stream"}
@@ -41,7 +43,7 @@ def test_report_matches_sql(spark, name):
 @pytest.mark.parametrize(
     "name",
     ["stg_readings", "daily_summary", "threshold_runs", "humidity_streaks", "rolling_reading_means",
-     "threshold_breaches", "cooldown_alerts", "duplicate_readings", "dedup_readings", "recent_gaps"],
+     "threshold_breaches", "cooldown_alerts", "duplicate_readings", "dedup_readings", "recent_gaps", "site_marts", "recover_from_bronze"],
 )
 def test_report_matches_sql_on_odd_rows(spark, name):
     import os
