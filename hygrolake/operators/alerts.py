@@ -43,12 +43,36 @@ def trailing_mean(raw: DataFrame, as_of, hours: float = WINDOW_HOURS) -> DataFra
 def alert_check_now(raw: DataFrame, as_of, hours: float = WINDOW_HOURS, threshold: float = THRESHOLD) -> DataFrame:
     """The check after an insert: the trailing mean now, and whether it calls for an alert."""
     return trailing_mean(raw, as_of, hours).select(
-        "sensor_id", "avg_humidity", (F.col("avg_humidity") > F.lit(threshold)).alias("alert")
+        "sensor_id", "avg_humidity", (~F.isnan("avg_humidity") & (F.col("avg_humidity") > F.lit(threshold))).alias("alert")
     )
 
 
 # Exact sums of humidity: doubles are summed as their shortest decimal text.
 EXACT = "decimal(36,16)"
+ORDINARY = 1e9  # humidity below this is summed as it is
+DECADES = 10  # larger values are summed apart, in classes of this many powers of ten
+INFINITE = -1
+
+
+def _size_class(h: Column) -> Column:
+    """Null for null and ordinary values, else the power of ten by which a value is divided to be summed, or ``INFINITE``."""
+    size = F.abs(h)
+    power = F.floor((F.log10(size) + 1) / DECADES).cast("int") * DECADES
+    return F.when(size == float("inf"), INFINITE).when(size >= ORDINARY, power)
+
+
+def _humidity_parts(h: Column, classes: list[int]) -> dict[float, Column]:
+    """Humidity split into columns whose sums are exact: factor of the column -> its share of the value.
+
+    Infinite values are counted, under the factors plus and minus infinity.
+    """
+    parts = {1.0: F.when(_size_class(h).isNull(), h)}
+    for power in sorted(classes):
+        if power == INFINITE:
+            parts |= {limit: F.when(h == limit, 1.0) for limit in (float("inf"), -float("inf"))}
+        else:
+            parts[float(f"1e{power}")] = F.when(_size_class(h) == power, h / float(f"1e{power}"))
+    return {factor: part.cast(EXACT) for factor, part in parts.items()}
 
 
 def trailing_means(
@@ -64,7 +88,8 @@ def trailing_means(
     needs a whole window of rows:
 
     1. rows are summed per (sensor, timestamp) in decimals (repeated rows
-       collapse map-side);
+       collapse map-side), and these sums are checkpointed, so that the
+       readings are not read again for each of the next steps;
     2. each instant t adds a probe at t - hours to the same timeline; inside
        (sensor, time bucket) partitions - crowded buckets split - a running
        sum gives every instant and probe its prefix within the bucket
@@ -72,72 +97,69 @@ def trailing_means(
        falls outside that window);
     3. per-bucket totals become per-sensor offsets, turning bucket prefixes
        into prefixes over the sensor's whole history;
-    4. each instant meets its probe in an equi-join on (sensor, t), and the
+    4. each instant meets its probe in a group of (sensor, t), and the
        window's sum and count are the differences of their prefixes.
 
     The comparison with the threshold is made on the exact sums; the mean is
-    returned as a double.
+    returned as a double.  Humidity may be any double: very large values are
+    summed in columns of their own, which exist only if the readings have such
+    values.  A window with infinite values has an infinite mean, and none if
+    they have both signs.
     """
     span = int(hours * MICROS_PER_HOUR)
-    instants = (
-        raw.where(F.col("timestamp").isNotNull())
-        .select("sensor_id", "timestamp", _humidity_value().cast(EXACT).alias("_h"))
-        .groupBy("sensor_id", "timestamp")
-        .agg(F.coalesce(F.sum("_h"), F.lit(0).cast(EXACT)).alias("_s"), F.count("_h").alias("_n"))
-        .select("sensor_id", epoch_micros("timestamp").alias("_origin"), "_s", "_n")
-    )
+    timed = raw.where(F.col("timestamp").isNotNull()).select("sensor_id", "timestamp", _humidity_value().alias("_h"))
+    classes = timed.agg(F.collect_set(_size_class(F.col("_h")))).first()[0]
+    parts = _humidity_parts(F.col("_h"), classes)
+    names = {factor: f"_s{i}" for i, factor in enumerate(parts)}
+    sums = [*names.values(), "_n"]
     zero = F.lit(0).cast(EXACT)
-    events = instants.select(
-        "sensor_id", F.col("_origin").alias("_time"), F.lit(0).alias("_kind"), "_s", "_n", "_origin"
-    ).unionByName(
-        instants.select(
-            "sensor_id",
-            (F.col("_origin") - F.lit(span)).alias("_time"),
-            F.lit(1).alias("_kind"),
-            zero.alias("_s"),
-            F.lit(0).cast("long").alias("_n"),
-            "_origin",
-        )
+    instants = reliable_checkpoint(
+        timed.groupBy("sensor_id", "timestamp")
+        .agg(*[F.coalesce(F.sum(part), zero).alias(names[factor]) for factor, part in parts.items()], F.count("_h").alias("_n"))
+        .select("sensor_id", epoch_micros("timestamp").alias("_origin"), *sums)
+    )
+    probes = instants.select(
+        "sensor_id",
+        (F.col("_origin") - F.lit(span)).alias("_time"),
+        F.lit(1).alias("_kind"),
+        "_origin",
+        *[(F.col(c) * 0).cast(instants.schema[c].dataType).alias(c) for c in sums],
     )
+    events = instants.select("sensor_id", F.col("_origin").alias("_time"), F.lit(0).alias("_kind"), "_origin", *sums).unionByName(probes)
     bucketed = with_time_buckets(events, "_time", bucket_hours, target_rows, is_micros=True)
     w = (
         Window.partitionBy("sensor_id", "_bucket")
         .orderBy("_time", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = bucketed.withColumn("_ls", F.sum("_s").over(w)).withColumn("_ln", F.sum("_n").over(w))
-    totals = bucketed.groupBy("sensor_id", "_bucket").agg(F.sum("_s").alias("_ts"), F.sum("_n").alias("_tn"))
+    local = bucketed.select("sensor_id", "_bucket", "_kind", "_origin", *[F.sum(c).over(w).alias(c) for c in sums])
+    totals = bucketed.groupBy("sensor_id", "_bucket").agg(*[F.sum(c).alias(c) for c in sums])
     wb = Window.partitionBy("sensor_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "sensor_id",
-        "_bucket",
-        F.coalesce(F.sum("_ts").over(wb), zero).alias("_os"),
-        F.coalesce(F.sum("_tn").over(wb), F.lit(0).cast("long")).alias("_on"),
-    )
-    prefix = local.join(offsets, ["sensor_id", "_bucket"]).select(
-        "sensor_id",
-        "_kind",
-        "_origin",
-        (F.col("_ls") + F.col("_os")).alias("_gs"),
-        (F.col("_ln") + F.col("_on")).alias("_gn"),
-    )
-    now = prefix.where(F.col("_kind") == 0).select(
-        "sensor_id", "_origin", F.col("_gs").alias("_s_now"), F.col("_gn").alias("_n_now")
-    )
-    back = prefix.where(F.col("_kind") == 1).select(
-        "sensor_id", "_origin", F.col("_gs").alias("_s_back"), F.col("_gn").alias("_n_back")
-    )
-    window = now.join(back, ["sensor_id", "_origin"]).select(
-        "sensor_id",
-        "_origin",
-        (F.col("_s_now") - F.col("_s_back")).alias("_ws"),
-        (F.col("_n_now") - F.col("_n_back")).alias("_wn"),
-    )
-    return window.where(F.col("_wn") > 0).select(
-        "sensor_id",
-        from_epoch_micros("_origin").alias("timestamp"),
-        (F.col("_ws").cast("double") / F.col("_wn")).alias("avg_humidity"),
-        (F.col("_ws") > F.lit(threshold).cast(EXACT) * F.col("_wn").cast("decimal(20,0)")).alias("exceeds"),
+    offsets = totals.select("sensor_id", "_bucket", *[F.coalesce(F.sum(c).over(wb), F.lit(0)).alias(f"{c}_before") for c in sums])
+    prefix = local.join(offsets, ["sensor_id", "_bucket"])
+    # The instant's prefix less its probe's.
+    signed = [F.when(F.col("_kind") == 0, total).otherwise(-total).alias(c) for c in sums for total in [F.col(c) + F.col(f"{c}_before")]]
+    window = prefix.select("sensor_id", "_origin", *signed).groupBy("sensor_id", "_origin").agg(*[F.sum(c).alias(c) for c in sums])
+
+    ordinary = F.col(names[1.0])
+    mean = ordinary.cast("double") / F.col("_n")
+    exceeds = ordinary > F.lit(threshold).cast(EXACT) * F.col("_n").cast("decimal(20,0)")
+    large = {factor: F.col(c) for factor, c in names.items() if factor != 1.0 and abs(factor) != float("inf")}
+    if large:
+        total = ordinary.cast("double")
+        for factor, part in large.items():
+            total = total + part.cast("double") * factor
+        some = F.greatest(*[F.abs(part) for part in large.values()], F.lit(0)) != 0
+        mean = F.when(some, total / F.col("_n")).otherwise(mean)
+        exceeds = F.when(some, mean > threshold).otherwise(exceeds)
+    has_mean = F.col("_n") > 0
+    if INFINITE in classes:
+        up, down = (F.col(names[limit]) > 0 for limit in (float("inf"), -float("inf")))
+        mean = F.when(up, float("inf")).when(down, -float("inf")).otherwise(mean)
+        exceeds = up | (~down & exceeds)
+        has_mean = has_mean & ~(up & down)
+    return window.where(has_mean).select(
+        "sensor_id", from_epoch_micros("_origin").alias("timestamp"), mean.alias("avg_humidity"), exceeds.alias("exceeds")
     )
 
 
@@ -325,12 +347,15 @@ def one_decimal(x: Column) -> Column:
     """A number of at least 1, or 0, with one decimal, rounded from the exact value of the double, exact halves to the even digit.
 
     The part after the point is a whole number of 2**-52, so its tenths are exact in integers.
+    From 2**52 on, where doubles have no such part, the text has the double's own digits and then zeros.
     """
-    whole = F.floor(x)
-    scaled = ((x - whole) * F.lit(2.0**52)).cast("long") * 10
+    small = F.least(x, F.lit(2.0**52))
+    whole = F.floor(small)
+    scaled = ((small - whole) * F.lit(2.0**52)).cast("long") * 10
     digit, rest, half = F.shiftright(scaled, 52), scaled.bitwiseAND(F.lit(2**52 - 1)), F.lit(2**51)
     tenths = whole.cast("decimal(20,0)") * 10 + digit + ((rest > half) | ((rest == half) & (digit % 2 == 1))).cast("int")
-    return (tenths.cast("decimal(24,0)") / F.lit(10).cast("decimal(2,0)")).cast("decimal(24,1)").cast("string")
+    text = (tenths.cast("decimal(24,0)") / F.lit(10).cast("decimal(2,0)")).cast("decimal(24,1)").cast("string")
+    return F.when(x < 2.0**52, text).otherwise(F.format_string("%.1f", x))
 
 
 def message_columns(hours: float = WINDOW_HOURS, threshold: float = THRESHOLD):

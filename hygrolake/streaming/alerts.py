@@ -52,11 +52,12 @@ def alert_step(window: int, threshold: float, cooldown: int):
     in-order row costs two binary searches and an append; a late row is
     inserted and the prefix sums are rebuilt from its position.  The breach
     test compares the exact window sum with threshold x count, the same rule
-    as the batch breaches.
+    as the batch breaches.  Infinite values are counted apart.
     """
 
     def step(key, chunks, state):
         import bisect
+        import math
         from decimal import Decimal, localcontext
 
         import numpy as np
@@ -73,17 +74,23 @@ def alert_step(window: int, threshold: float, cooldown: int):
         out_t, out_h = [], []
         if frames:
             with localcontext() as ctx:
-                ctx.prec = 60
+                ctx.prec = 1000  # holds sums of any doubles exactly
                 limit = Decimal(repr(float(threshold)))
 
+                def add(v):
+                    finite = v is not None and math.isfinite(v)
+                    sums.append(sums[-1] + (Decimal(repr(v)) if finite else 0))
+                    counts.append(counts[-1] + (v is not None))
+                    rises.append(rises[-1] + (v == math.inf))
+                    drops.append(drops[-1] + (v == -math.inf))
+
                 def rebuild(start):
-                    del sums[start + 1 :]
-                    del counts[start + 1 :]
+                    for prefix in (sums, counts, rises, drops):
+                        del prefix[start + 1 :]
                     for v in values[start:]:
-                        sums.append(sums[-1] + (Decimal(repr(v)) if v is not None else 0))
-                        counts.append(counts[-1] + (1 if v is not None else 0))
+                        add(v)
 
-                sums, counts = [Decimal(0)], [0]
+                sums, counts, rises, drops = [Decimal(0)], [0], [0], [0]
                 rebuild(0)
                 pdf = pd.concat(frames, ignore_index=True)
                 pdf = pdf.sort_values(["_r", "_t", "_h"], kind="mergesort", na_position="first")
@@ -95,8 +102,7 @@ def alert_step(window: int, threshold: float, cooldown: int):
                     if not times or t >= times[-1]:
                         times.append(t)
                         values.append(h)
-                        sums.append(sums[-1] + (Decimal(repr(h)) if h is not None else 0))
-                        counts.append(counts[-1] + (1 if h is not None else 0))
+                        add(h)
                     else:
                         pos = bisect.bisect_right(times, t)
                         times.insert(pos, t)
@@ -107,10 +113,12 @@ def alert_step(window: int, threshold: float, cooldown: int):
                     hi = bisect.bisect_right(times, t)
                     n = counts[hi] - counts[lo]
                     total = sums[hi] - sums[lo]
-                    if n and total > limit * n and not any(a > t - cooldown for a in alerts):
+                    up, down = rises[hi] > rises[lo], drops[hi] > drops[lo]
+                    exceeds = not down if up else n and not down and total > limit * n
+                    if exceeds and not any(a > t - cooldown for a in alerts):
                         alerts.append(t)
                         out_t.append(t)
-                        out_h.append(float(total) / n)
+                        out_h.append(math.inf if up else float(total) / n)
             keep = bisect.bisect_right(times, newest - 2 * window)
             times, values = times[keep:], values[keep:]
             alerts = [a for a in alerts if a > newest - (window + cooldown)]

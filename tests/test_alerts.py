@@ -5,6 +5,7 @@ Inputs are made-up readings for one or two sensors.
 
 import datetime as dt
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,30 @@ def test_episodes_end_by_value_and_by_silence(spark):
         assert sorted(map(tuple, found.collect())) == wanted
 
 
+def test_breaches_of_any_humidity(spark):
+    """Very large and infinite values count while they are in the window, and leave no trace in later ones."""
+    rng = random.Random(5)
+    inf = float("inf")
+    values = [50.0, 54.9, 60.0, None, 1e9, -1e9, 1e25, -1e25, 3e40, 1e300, -1e300, inf, -inf]
+    rows, t = [], T0
+    for _ in range(600):
+        t += dt.timedelta(minutes=rng.choice([30, 200, 700]))
+        rows.append((rng.choice("ab"), t, 20.0, 68.0, rng.choice(values if rng.random() < 0.3 else values[:3])))
+    wanted = {}
+    for sensor, time, *_ in rows:
+        window = [h for s, at, _, _, h in rows if s == sensor and time - dt.timedelta(hours=12) < at <= time and h is not None]
+        if not window:
+            continue
+        mean = sum(window) / len(window) if inf in window or -inf in window else float(sum(map(Fraction, window)) / len(window))
+        if mean > 55:
+            wanted[sensor, time] = mean
+    found = {(r.sensor_id, r.timestamp): r.avg_humidity for r in alerts.threshold_breaches(readings(spark, rows), target_rows=50).collect()}
+    assert found == pytest.approx(wanted, rel=1e-12)
+    assert any(mean == inf for mean in wanted.values()) and any(1e20 < mean < inf for mean in wanted.values())
+    texts = alerts.alert_messages(alerts.cooldown_alerts(alerts.threshold_breaches(readings(spark, rows)))).collect()
+    assert any("average: Infinity%" in r.body for r in texts)
+
+
 def test_messages(spark):
     found = spark.createDataFrame([("s1", _at(12), 56.25)], "sensor_id string, alert_at timestamp_ntz, avg_humidity double")
     msg = alerts.alert_messages(found).first()

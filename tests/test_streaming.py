@@ -70,6 +70,8 @@ def _in_chunks(rows, k):
 
 def test_alert_stream_matches_brute_force_across_restart(spark, scratch_dir):
     rows = _readings_rows()
+    extremes = [1e25, float("inf"), -float("inf")]
+    rows = [(*r[:4], extremes[i // 50 % 3], r[5]) if i % 50 == 49 else r for i, r in enumerate(rows)]
     chunks = _in_chunks(rows, 5)
     landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/outbox", f"{scratch_dir}/ckpt"
     for i, chunk in enumerate(chunks[:3]):
