@@ -236,10 +236,10 @@ def keep_one_per_group(docs: DataFrame, *, shingle: int = 3, distance: int = 3,
     losers = (
         found.join(winners, "group")
         .where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("kept")))
-        .select(F.col("doc_id").alias("_lost_id"), F.col("text_hash").alias("_lost_hash"))
+        .select(F.col("doc_id").alias("lost_id"), F.col("text_hash").alias("lost_hash"))
         .distinct()
     )
-    matches = docs[id_col].cast("long").eqNullSafe(F.col("_lost_id")) & (F.xxhash64(docs[text_col]) == F.col("_lost_hash"))
+    matches = docs[id_col].cast("long").eqNullSafe(losers["lost_id"]) & (F.xxhash64(docs[text_col]) == losers["lost_hash"])
     kept = docs.join(losers, matches, "left_anti")
     repeats = found.groupBy("doc_id", "text_hash").count().where("count > 1")
     return kept if repeats.isEmpty() else kept.dropDuplicates([id_col, text_col])

@@ -220,7 +220,7 @@ def remove_repeats(
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
     names = [c for c in docs.columns if c not in (cut_col, text_col)]
-    keyed = docs.select(*names, packed(text).alias("_text"), place.alias("_place"), F.hash(text).alias("_version"))
-    found = ranges.select(F.col("place").alias("_place"), F.col("version").alias("_version"), F.col("ranges").alias("_ranges"))
-    joined = keyed.join(found, ["_place", "_version"], "left")
-    return joined.select(*names, cut.asNondeterministic()("_text", "_ranges").alias(cut_col))
+    # The other columns travel in one struct, so that none of their names can clash with those used here.
+    keyed = docs.select(F.struct(*names).alias("row"), packed(text).alias("text"), place.alias("place"), F.hash(text).alias("version"))
+    joined = keyed.join(ranges, ["place", "version"], "left")
+    return joined.select("row.*", cut.asNondeterministic()("text", "ranges").alias(cut_col))
