@@ -16,12 +16,21 @@ from hygrolake.session import new_run_dir
 from hygrolake.sources.tables import table_path
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: those without any letters.  Missing ``lang`` values are filled in."""
     profiles = language.learn_profiles(docs, learn=F.lit(True), text_col="text", lang_col="lang")
-    found = language.identify_languages(docs, profiles, language_col="_language")
-    known = found.where(F.col("_language.name") != language.UNKNOWN) if profiles else found
-    return known.withColumn("lang", F.coalesce("lang", "_language.name")).drop("_language")
+    column = _unused(docs, "found_language")
+    found = language.identify_languages(docs, profiles, language_col=column)
+    known = found.where(F.col(f"{column}.name") != language.UNKNOWN) if profiles else found
+    return known.withColumn("lang", F.coalesce("lang", f"{column}.name")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +40,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 20 words and more that an earlier document has; drop documents of which nothing is left."""
-    cut = substrings.remove_repeats(docs, keep_space=True, cut_col="_cut")
-    left = cut.where("_cut.n_removed = 0 or _cut.n_removed < _cut.n_words").withColumn("text", F.col("_cut.text"))
+    column = _unused(docs, "cut")
+    cut = substrings.remove_repeats(docs, keep_space=True, cut_col=column)
+    left = cut.where(f"{column}.n_removed = 0 or {column}.n_removed < {column}.n_words").withColumn("text", F.col(f"{column}.text"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
