@@ -79,10 +79,11 @@ def read_bronze_months(lines: DataFrame, months: DataFrame, number: Callable[[st
     """Typed lines of every data file under the given (year, month) partitions, old and new.
 
     ``months`` is one row per partition, at most one per calendar month of the
-    lake's history, and is broadcast only when Spark measures it small.
+    lake's history, so it is broadcast: a shuffle by month would bring all
+    lines of a month to one task.
     """
     typed = typed_lines(lines, number)
-    return typed.join(months, ["year", "month"], "left_semi").select(*typed.columns)
+    return typed.join(F.broadcast(months), ["year", "month"], "left_semi").select(*typed.columns)
 
 
 def normalize_timestamps(lines: DataFrame) -> DataFrame:

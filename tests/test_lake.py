@@ -4,11 +4,13 @@ import datetime as dt
 import glob
 import gzip
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from hygrolake.operators import lake
 from hygrolake.plans import lake_jobs
+from hygrolake.session import reliable_checkpoint
 from hygrolake.sources import bronze, silver, state
 from hygrolake.sources.tables import BRONZE_LINES_SCHEMA, BRONZE_OBJECTS_SCHEMA, JOB_STATE_SCHEMA
 from tests.rows import readings, ts
@@ -175,3 +177,15 @@ def test_bronze_files_give_back_every_text_and_number(spark, scratch_dir):
     bronze.write_bronze(lake.assign_partitions(readings(spark, rows)), f"{scratch_dir}/raw", "20240102_000000")
     back = bronze.read_bronze_files(spark, f"{scratch_dir}/raw").orderBy("timestamp").collect()
     assert [tuple(r)[:5] for r in back] == rows
+
+
+def test_no_task_gets_all_lines_of_a_month(spark):
+    """Lines are not shuffled by month."""
+    key = "raw/year=2024/month=05/a.csv.gz"
+    lines = spark.createDataFrame([(key, i, "s", "2024-05-01T00:00:00", "1", "1", "1") for i in range(10)], BRONZE_LINES_SCHEMA)
+    months = reliable_checkpoint(spark.createDataFrame([("2024", "05")], "year string, month string"))
+    kept = lake.dedup_readings(lake.parsed_lines(lake.read_bronze_months(lines, months)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    keys = [re.findall(r"(\w+)#", text) for text in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
+    assert keys and ["year", "month"] not in keys
+    assert [r.line_no for r in kept.collect()] == [0]
