@@ -97,6 +97,16 @@ def parsed_lines(typed: DataFrame) -> DataFrame:
     return typed.withColumn("timestamp", parse_iso_utc("timestamp_text"))
 
 
+def _spread(parsed: DataFrame) -> DataFrame:
+    """The same lines dealt out evenly.
+
+    A minimum over text is found by sorting, and the task that reads a packed
+    file would sort all of its lines at once.  Copies of a reading are lines of
+    their own, so they do not meet in one task here.
+    """
+    return parsed.repartition("file_key", "line_no")
+
+
 def dedup_readings(parsed: DataFrame) -> DataFrame:
     """One line per (year, month, sensor, timestamp): the smallest file key, then line number.
 
@@ -109,7 +119,8 @@ def dedup_readings(parsed: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("file_key", "line_no", *MEASURES)).alias("_first")
     return (
-        parsed.groupBy("year", "month", "sensor_id", "timestamp")
+        _spread(parsed)
+        .groupBy("year", "month", "sensor_id", "timestamp")
         .agg(first, F.max(F.col("timestamp").isNotNull()).alias("_valid"))
         .where(F.col("_valid"))
         .select(
@@ -131,7 +142,7 @@ def ignored_corrections(parsed: DataFrame) -> DataFrame:
     :func:`dedup_readings`.  Null equals null and NaN equals NaN.
     """
     line = F.struct("file_key", "line_no", *MEASURES)
-    versions = parsed.groupBy("year", "month", "sensor_id", "timestamp").agg(F.min(line).alias("_first"), F.max(line).alias("_last"))
+    versions = _spread(parsed).groupBy("year", "month", "sensor_id", "timestamp").agg(F.min(line).alias("_first"), F.max(line).alias("_last"))
     same = [F.col(f"_first.{m}").eqNullSafe(F.col(f"_last.{m}")) for m in MEASURES]
     measures = [F.col(f"{version}.{m}").alias(name + m) for m in MEASURES for version, name in (("_first", ""), ("_last", "latest_"))]
     return versions.where(F.col("timestamp").isNotNull() & ~(same[0] & same[1] & same[2])).select(

@@ -180,12 +180,12 @@ def test_bronze_files_give_back_every_text_and_number(spark, scratch_dir):
 
 
 def test_no_task_gets_all_lines_of_a_month(spark):
-    """Lines are not shuffled by month."""
+    """Lines are not shuffled by month, and are dealt out before the first sort."""
     key = "raw/year=2024/month=05/a.csv.gz"
     lines = spark.createDataFrame([(key, i, "s", "2024-05-01T00:00:00", "1", "1", "1") for i in range(10)], BRONZE_LINES_SCHEMA)
     months = reliable_checkpoint(spark.createDataFrame([("2024", "05")], "year string, month string"))
     kept = lake.dedup_readings(lake.parsed_lines(lake.read_bronze_months(lines, months)))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     keys = [re.findall(r"(\w+)#", text) for text in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
-    assert keys and ["year", "month"] not in keys
+    assert ["file_key", "line_no"] in keys and ["year", "month"] not in keys
     assert [r.line_no for r in kept.collect()] == [0]
