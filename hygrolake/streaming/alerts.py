@@ -44,13 +44,16 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
-def alert_step(window: int, threshold: float, cooldown: int):
+def alert_step(window: int, threshold: float, cooldown: int, buffer_rows: int = 10_000):
     """The per-sensor state update, self-contained so it ships to Python workers by value.
 
     The buffer is kept sorted by time with prefix sums of humidity (exact
     decimals of each value's shortest text) and of non-null counts, so an
     in-order row costs two binary searches and an append; a late row is
-    inserted and the prefix sums are rebuilt from its position.  The breach
+    inserted and the prefix sums are rebuilt from its position.  Whenever the
+    buffer has doubled, from ``buffer_rows`` on, the rows that have left the
+    last 24 hours are dropped, so a long micro-batch needs no more memory for
+    it than a short one.  The breach
     test compares the exact window sum with threshold x count, the same rule
     as the batch breaches.  Infinite values are counted apart.
     """
@@ -92,6 +95,7 @@ def alert_step(window: int, threshold: float, cooldown: int):
 
                 sums, counts, rises, drops = [Decimal(0)], [0], [0], [0]
                 rebuild(0)
+                full = max(buffer_rows, 2 * len(times))
                 pdf = pd.concat(frames, ignore_index=True)
                 pdf = pdf.sort_values(["_r", "_t", "_h"], kind="mergesort", na_position="first")
                 for t, h in zip(pdf["_t"].to_numpy(), pdf["_h"].to_numpy(dtype=np.float64)):
@@ -119,6 +123,13 @@ def alert_step(window: int, threshold: float, cooldown: int):
                         alerts.append(t)
                         out_t.append(t)
                         out_h.append(math.inf if up else float(total) / n)
+                    if len(times) >= full:
+                        # Rows that no later one can need; the prefix sums are only ever subtracted.
+                        keep = bisect.bisect_right(times, newest - 2 * window)
+                        for kept in (times, values, sums, counts, rises, drops):
+                            del kept[:keep]
+                        alerts = [a for a in alerts if a > newest - (window + cooldown)]
+                        full = max(buffer_rows, 2 * len(times))
             keep = bisect.bisect_right(times, newest - 2 * window)
             times, values = times[keep:], values[keep:]
             alerts = [a for a in alerts if a > newest - (window + cooldown)]

@@ -7,7 +7,10 @@ modification times, the order in which the file source reads them.
 import datetime as dt
 import os
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -138,3 +141,20 @@ def test_silver_stream_keeps_the_earliest_file_whatever_the_arrival_order(spark,
     want = sorted(tuple(r) for r in batch.select(*lake.SILVER_COLUMNS).collect())
     assert got == want and len(want) == 8
     assert spark.read.parquet(f"{scratch_dir}/q").count() == len(keys)
+
+
+def test_alert_buffer_is_cut_within_a_long_batch():
+    """Dropping rows that no later one needs changes neither the alerts nor the state that is kept."""
+    hour = 3_600_000_000
+    rng = np.random.default_rng(5)
+    times = np.arange(3000) * hour // 4 - rng.integers(0, 14, 3000) * hour * (rng.random(3000) < 0.2)
+    rows = pd.DataFrame({"_r": np.arange(3000), "_t": times, "_h": 55 + 10 * np.sin(np.arange(3000) / 150) + rng.normal(0, 3, 3000)})
+
+    def run(buffer_rows):
+        kept = []
+        state = SimpleNamespace(exists=False, update=kept.append)
+        sent = pd.concat(stream_alert_jobs.alert_step(12 * hour, 55.0, 24 * hour, buffer_rows)(("s",), [rows], state))
+        return sent.values.tolist(), kept
+
+    assert run(8) == run(10_000)
+    assert len(run(8)[0]) > 5
