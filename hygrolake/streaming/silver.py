@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hygrolake.operators import lake
-from hygrolake.session import reliable_checkpoint
 from hygrolake.sources.bronze import number_lines
 from hygrolake.sources.stored import read_if_exists
 
@@ -45,27 +44,31 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_root: str, q
     """
     typed = lake.typed_lines(lines if "line_no" in lines.columns else number_lines(lines))
     # Held, because the batch is used for the quarantine, the months it touches and the merge.
-    parsed = reliable_checkpoint(lake.parsed_lines(typed).withColumn("line_no", F.col("line_no").cast("long")))
-    if quarantine_path:
-        parsed.where(F.col("timestamp").isNull()).drop("timestamp").write.mode("overwrite").parquet(quarantine_path)
-    batch = lake.dedup_readings(parsed).select(*MERGED_COLUMNS)
-    stored = read_if_exists(spark, silver_root, MERGED_SCHEMA)
-    if stored is None:
-        combined = batch
-    else:
-        touched = batch.select("year", "month").distinct()
-        combined = stored.select(*MERGED_COLUMNS).join(touched, ["year", "month"], "left_semi").unionByName(batch)
-    merged = lake.dedup_readings(combined).select(*MERGED_COLUMNS)
-    # Materialize before replacing the months it was read from.
-    merged = reliable_checkpoint(merged)
-    (
-        merged.repartitionByRange("year", "month", "sensor_id", "timestamp")
-        .sortWithinPartitions("year", "month", "sensor_id", "timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(silver_root)
-    )
+    parsed = lake.parsed_lines(typed).withColumn("line_no", F.col("line_no").cast("long")).persist()
+    try:
+        if quarantine_path:
+            parsed.where(F.col("timestamp").isNull()).drop("timestamp").write.mode("overwrite").parquet(quarantine_path)
+        valid = parsed.where(F.col("timestamp").isNotNull()).select(*MERGED_COLUMNS)
+        month = F.concat_ws("-", "year", "month")
+        touched = [row[0] for row in valid.select(month).distinct().collect()]
+        if not touched:
+            return
+        stored = read_if_exists(spark, silver_root, MERGED_SCHEMA)
+        if stored is not None:
+            valid = stored.where(month.isin(touched)).select(*MERGED_COLUMNS).unionByName(valid)
+        # A dynamic overwrite replaces the months after all of their old files have been read.
+        (
+            lake.dedup_readings(valid)
+            .select(*MERGED_COLUMNS)
+            .repartitionByRange("year", "month", "sensor_id", "timestamp")
+            .sortWithinPartitions("year", "month", "sensor_id", "timestamp")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(silver_root)
+        )
+    finally:
+        parsed.unpersist()
 
 
 def stream_bronze_to_silver(

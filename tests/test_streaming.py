@@ -143,6 +143,21 @@ def test_silver_stream_keeps_the_earliest_file_whatever_the_arrival_order(spark,
     assert spark.read.parquet(f"{scratch_dir}/q").count() == len(keys)
 
 
+def test_silver_merge_keeps_no_copy_of_the_months_it_replaces(spark, scratch_dir):
+    """A month is replaced from its own files; other months stay, and nothing is written beside silver."""
+    key = "raw/readings/year=2024/month={}/readings_20240{}01_000000_gw.csv.gz"
+
+    def line(month, run, day, value):
+        return (key.format(month, run), 1, "s", f"2024-{month}-0{day}T00:00:00", value, "", "")
+
+    spark.sparkContext.setCheckpointDir(f"{scratch_dir}/checkpoints")
+    for batch in ([line("01", 5, 1, "5"), line("01", 5, 2, "5"), line("02", 5, 1, "5")], [line("01", 3, 1, "3"), line("01", 7, 2, "7")]):
+        stream_silver.merge_into_silver(spark, spark.createDataFrame(batch, BRONZE_LINES_SCHEMA), f"{scratch_dir}/silver", None)
+    got = stream_silver.read_merged_silver(spark, f"{scratch_dir}/silver").orderBy("timestamp").collect()
+    assert [(r.month, r.timestamp.day, r.temperature_c) for r in got] == [("01", 1, 3.0), ("01", 2, 5.0), ("02", 1, 5.0)]
+    assert not [files for _, _, files in os.walk(f"{scratch_dir}/checkpoints") if files]
+
+
 def test_alert_buffer_is_cut_within_a_long_batch():
     """Dropping rows that no later one needs changes neither the alerts nor the state that is kept."""
     hour = 3_600_000_000
