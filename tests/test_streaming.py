@@ -103,6 +103,23 @@ def test_daily_stream_equals_batch_with_late_rows(spark, scratch_dir):
     got = sorted(tuple(r) for r in daily.read_daily_summary(spark, table).collect())
     want = sorted(tuple(r) for r in summaries.daily_summary(staging.stg_readings(readings(spark, rows))).collect())
     assert got == want
+    assert not os.path.exists(f"{ckpt}/state"), "the stored days are the only state"
+
+
+def test_daily_stream_adds_each_batch_once(spark, scratch_dir):
+    """A replayed micro-batch changes nothing, and a stream with a new checkpoint starts its days anew."""
+    chunks = _in_chunks(_readings_rows(seed=8), 3)
+    table = f"{scratch_dir}/daily"
+
+    def add(chunk, stream_id, batch_id):
+        daily.add_to_stored_days(summaries.daily_aggregates(staging.stg_readings(readings(spark, chunk))), table, stream_id, batch_id)
+
+    for stream_id, batches in (("old", [0, 1]), ("new", [0, 1, 1, 2, 2])):
+        for i in batches:
+            add(chunks[i], stream_id, i)
+    got = sorted(tuple(r) for r in daily.read_daily_summary(spark, table).collect())
+    want = sorted(tuple(r) for r in summaries.daily_summary(staging.stg_readings(readings(spark, sum(chunks, [])))).collect())
+    assert got == want
 
 
 def test_ingest_stream_lands_each_sample_once(spark, scratch_dir):
