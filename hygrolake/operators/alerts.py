@@ -174,14 +174,16 @@ def alert_episodes(means: DataFrame, alerts: DataFrame, silence_hours: float = W
     ``means`` are the :func:`trailing_means` of all times and ``alerts`` the
     :func:`cooldown_alerts` of their breaches.  A spell is a run of breaches
     that neither a lower mean nor ``silence_hours`` without readings interrupt.
-    A sensor's times are numbered inside time buckets; each bucket learns from
-    one row per bucket what lies next to it and how many spells began before.
+    Times are compared inside time buckets, each of which learns from one row
+    per bucket what lies next to it.  The part of a spell in one bucket becomes
+    one row; these rows and the alerts, in time order, are then joined to spells.
     """
     silence = int(silence_hours * MICROS_PER_HOUR)
     times = means.select("sensor_id", epoch_micros("timestamp").alias("_t"), "avg_humidity", "exceeds")
     times = with_time_buckets(times, "_t", bucket_hours, target_rows, is_micros=True)
-    point = F.struct("_t", "exceeds")
-    edges = times.groupBy("sensor_id", "_bucket").agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
+    # A time and whether it exceeds in one number, which sorts like the time.
+    point = F.col("_t") * 2 + F.col("exceeds").cast("long")
+    edges = times.groupBy("sensor_id", "_bucket").agg(F.min("_t").alias("_first"), F.max(point).alias("_last"))
     next_to = Window.partitionBy("sensor_id").orderBy("_bucket")
     edges = edges.select("sensor_id", "_bucket", F.lag("_last").over(next_to).alias("_left"), F.lead("_first").over(next_to).alias("_right"))
     inside = Window.partitionBy("sensor_id", "_bucket").orderBy("_t")
@@ -192,27 +194,43 @@ def alert_episodes(means: DataFrame, alerts: DataFrame, silence_hours: float = W
         "avg_humidity",
         "exceeds",
         F.coalesce(F.lag(point).over(inside), F.col("_left")).alias("_before"),
-        F.coalesce(F.lead("_t").over(inside), F.col("_right._t")).alias("_after"),
+        F.coalesce(F.lead("_t").over(inside), F.col("_right"), F.col("_t") + silence).alias("_after"),
     )
-    follows = F.coalesce(F.col("_before.exceeds") & (F.col("_t") - F.col("_before._t") < silence), F.lit(False))
-    breaches = known.where("exceeds").withColumn("_starts", (~follows).cast("long"))
-    began = breaches.groupBy("sensor_id", "_bucket").agg(F.sum("_starts").alias("_n"))
-    earlier = next_to.rowsBetween(Window.unboundedPreceding, -1)
-    began = began.select("sensor_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
-    numbered = breaches.join(began, ["sensor_id", "_bucket"]).withColumn("_spell", F.sum("_starts").over(inside) + F.col("_earlier"))
-    sent = alerts.select("sensor_id", epoch_micros("alert_at").alias("_t"), F.lit(1).alias("_sent"))
-    spells = numbered.join(sent, ["sensor_id", "_t"], "left").groupBy("sensor_id", "_spell").agg(
-        F.min("_t").alias("_start"),
-        F.max(F.struct("_t", "_after")).alias("_last"),
-        F.max("avg_humidity").alias("peak_avg_humidity"),
-        F.count("*").alias("breaches"),
-        F.count("_sent").alias("alerts"),
+    follows = (F.col("_before") % 2 != 0) & (F.col("_t") - F.shiftright("_before", 1) < silence)
+    breaches = known.where("exceeds").withColumn("_starts", (~F.coalesce(follows, F.lit(False))).cast("long"))
+    parts = (
+        breaches.withColumn("_part", F.sum("_starts").over(inside))
+        .groupBy("sensor_id", "_bucket", "_part")
+        .agg(
+            F.min("_t").alias("_t"),
+            F.max("_starts").alias("_starts"),
+            F.max("_t").alias("_last"),
+            F.max("_after").alias("_after"),
+            F.max("avg_humidity").alias("_peak"),
+            F.count("*").alias("_breaches"),
+        )
+        .drop("_bucket", "_part")
+    )
+    sent = alerts.select("sensor_id", epoch_micros("alert_at").alias("_t"), F.lit(0).cast("long").alias("_starts"), F.lit(1).alias("_sent"))
+    so_far = Window.partitionBy("sensor_id").orderBy("_t", F.col("_sent").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spells = (
+        parts.unionByName(sent, allowMissingColumns=True)
+        .withColumn("_spell", F.sum("_starts").over(so_far))
+        .groupBy("sensor_id", "_spell")
+        .agg(
+            F.min("_t").alias("_start"),
+            F.max("_last").alias("_last"),
+            F.max("_after").alias("_after"),
+            F.max("_peak").alias("peak_avg_humidity"),
+            F.sum("_breaches").alias("breaches"),
+            F.count("_sent").alias("alerts"),
+        )
     )
-    recovered = F.when(F.col("_last._after") - F.col("_last._t") < silence, F.col("_last._after"))
+    recovered = F.when(F.col("_after") - F.col("_last") < silence, F.col("_after"))
     return spells.select(
         "sensor_id",
         from_epoch_micros("_start").alias("started_at"),
-        from_epoch_micros("_last._t").alias("last_breach_at"),
+        from_epoch_micros("_last").alias("last_breach_at"),
         from_epoch_micros(recovered).alias("recovered_at"),
         "peak_avg_humidity",
         "breaches",

@@ -137,6 +137,15 @@ def test_episodes_end_by_value_and_by_silence(spark):
         assert sorted(map(tuple, found.collect())) == wanted
 
 
+def test_episodes_go_through_the_times_once(spark):
+    """The times meet their bucket's edges and nothing else: spells and alerts are matched on one row per spell and bucket."""
+    rows = [("a", T0 + dt.timedelta(hours=i), 60.0, True) for i in range(5)]
+    means = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp_ntz, avg_humidity double, exceeds boolean")
+    sent = means.select("sensor_id", F.col("timestamp").alias("alert_at"), "avg_humidity").limit(1)
+    plan = alerts.alert_episodes(means, sent)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_breaches_of_any_humidity(spark):
     """Very large and infinite values count while they are in the window, and leave no trace in later ones."""
     rng = random.Random(5)
